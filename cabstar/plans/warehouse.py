@@ -118,15 +118,26 @@ class StagingArea:
 
     def write_attempt(self, source: str, spec: TableSpec, staged: DataFrame) -> LoadRecord:
         """Write ``staged`` rows to a fresh attempt folder, counting them during the write."""
+        return self.write_frame(source, spec.qualified_name, staged.select(*spec.column_names), spec.name)
+
+    def write_frame(self, source: str, target: str, df: DataFrame, folder: str | None = None) -> LoadRecord:
+        """Write ``df`` to a fresh attempt folder (not yet committed) and describe the load."""
         attempt = run_id()
-        path = f"{self.folder}/{spec.name}/{source}/{attempt}"
+        path = f"{self.folder}/{folder or target}/{source}/{attempt}"
         obs = Observation(f"load_{source}_{attempt}")
         started = time.perf_counter()
-        staged.select(*spec.column_names).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists"
-        ).parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         elapsed = time.perf_counter() - started
-        return LoadRecord(source, spec.qualified_name, int(obs.get["rows"]), float(elapsed), path, attempt)
+        return LoadRecord(source, target, int(obs.get["rows"]), float(elapsed), path, attempt)
+
+    def commit_frame(self, source: str, target: str, df: DataFrame) -> LoadRecord:
+        """Write and commit ``df`` as the load of ``source`` unless it is already committed."""
+        done = self.committed().get(source)
+        if done is not None:
+            return done
+        record = self.write_frame(source, target, df)
+        self.commit(record)
+        return record
 
     def commit(self, record: LoadRecord) -> None:
         _write_marker(
