@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from cabstar.functions.expressions import (
     UNKNOWN_KEY,
@@ -81,11 +80,19 @@ def inline_rows(spark: SparkSession, rows, spec) -> DataFrame:
     return spark.createDataFrame(rows, spec.struct)
 
 
+def first_per_key(rows, key_index: int = 0) -> list[tuple]:
+    """Literal rows with the first row of each key kept, as an insert-if-absent of seeds does."""
+    seen, out = set(), []
+    for r in rows:
+        if r[key_index] not in seen:
+            seen.add(r[key_index])
+            out.append(tuple(r))
+    return out
+
+
 def _seeded(spark: SparkSession, rows, spec) -> DataFrame:
-    ranked = [(*r, i) for i, r in enumerate(rows)]
-    incoming = spark.createDataFrame(ranked, spec.struct.add("__priority", IntegerType()))
-    empty = spark.createDataFrame([], spec.struct)
-    return insert_if_absent(empty, incoming, spec.key, "__priority")
+    # Seeds are a fixed literal list: resolved on the driver, no shuffle needed.
+    return spark.createDataFrame(first_per_key(rows), spec.struct)
 
 
 def dim_vendor(spark: SparkSession) -> DataFrame:
@@ -134,7 +141,8 @@ def location_members(spark: SparkSession, lookup: DataFrame) -> DataFrame:
         F.col("service_zone"),
     )
     sentinel = spark.createDataFrame([UNKNOWN_LOCATION], DIM_LOCATION.struct)
-    return insert_if_absent(from_lookup, sentinel, "location_id")
+    absent = sentinel.join(from_lookup.where(F.col("location_id") == UNKNOWN_KEY).select("location_id"), "location_id", "left_anti")
+    return from_lookup.unionByName(absent)
 
 
 def observed_locations(feeds: Sequence[DataFrame]) -> DataFrame:
