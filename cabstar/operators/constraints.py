@@ -107,19 +107,57 @@ def length_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, Tab
 
 
 def key_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
-    """One row per table with a primary key: distinct repeated key values and NULL keys."""
+    """One row per table with a primary key: distinct repeated key values and NULL keys.
+
+    The keys of all tables are unioned and counted in one aggregation (one shuffle for
+    every table), combined map-side so a repeated key never gathers its rows in one task.
+    """
+    keyed = [(name, df, spec) for name, (df, spec) in tables.items() if spec.key is not None]
+    if not keyed:
+        return spark.createDataFrame([], KEY_SCHEMA)
+    keys = None
+    for name, df, spec in keyed:
+        k = df.select(F.lit(name).alias("table_name"), F.col(spec.key).cast("bigint").alias("key"))
+        keys = k if keys is None else keys.unionByName(k)
+    per_key = keys.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n"))
+    per_table = per_key.groupBy("table_name").agg(
+        F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+    )
+    names = spark.createDataFrame([(name, spec.key) for name, _, spec in keyed], "table_name string, key_column string")
+    return names.join(per_table, "table_name", "left").select(
+        "table_name",
+        "key_column",
+        F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
+    )
+
+
+def value_rules_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
+    """NOT NULL and length rules of every table from one aggregation per table.
+
+    Rows: (table_name, column_name, rule, bad_rows) with rule 'not_null' or 'max_length <n>'.
+    """
     frames = []
     for name, (df, spec) in tables.items():
-        if spec.key is None:
+        rules = []
+        for c in spec.not_null_columns:
+            rules.append((c, "NULL rows", F.count_if(F.col(c).isNull())))
+        for c, n in spec.length_limits.items():
+            rules.append((c, f"values longer than {n}", F.count_if(F.length(cut_trailing_spaces(F.col(c), n)) > n)))
+        if not rules:
             continue
-        per_key = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
-        frames.append(
-            per_key.agg(
-                F.count_if(F.col(spec.key).isNotNull() & (F.col("n") > 1)).cast("bigint").alias("duplicate_keys"),
-                F.coalesce(F.sum(F.when(F.col(spec.key).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-            ).select(F.lit(name).alias("table_name"), F.lit(spec.key).alias("key_column"), "duplicate_keys", "null_keys")
+        wide = df.agg(*[agg.alias(f"r{i}") for i, (_, _, agg) in enumerate(rules)])
+        stacked = F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"r{i}").cast("bigint").alias("bad_rows"))
+                for i, (c, rule, _) in enumerate(rules)
+            ]
         )
-    return _union(spark, frames, KEY_SCHEMA)
+        frames.append(wide.select(F.lit(name).alias("table_name"), F.explode(stacked).alias("r")).select("table_name", "r.*"))
+    return _union(
+        spark, frames, StructType([*NOT_NULL_SCHEMA.fields[:2], StructField("rule", StringType()), StructField("bad_rows", LongType())])
+    )
 
 
 def orphan_report(
@@ -162,28 +200,60 @@ def violations(
     lengths: DataFrame | None = None,
     keys: DataFrame | None = None,
     orphans: DataFrame | None = None,
+    value_rules: DataFrame | None = None,
 ) -> list[str]:
-    """Human-readable problems found in check reports (small; collected on the driver)."""
-    problems = []
+    """Human-readable problems found in check reports.
+
+    All reports are filtered to their failing rows and unioned, so the checks run as one
+    Spark job; only the (few) problem lines reach the driver.
+    """
+    parts = []
     if not_null is not None:
-        for r in not_null.where(F.col("null_rows") > 0).collect():
-            problems.append(f"{r.table_name}.{r.column_name}: {r.null_rows} NULL rows")
+        parts.append(
+            not_null.where(F.col("null_rows") > 0).select(
+                F.format_string("%s.%s: %d NULL rows", "table_name", "column_name", "null_rows").alias("problem")
+            )
+        )
     if lengths is not None:
-        for r in lengths.where(F.col("too_long") > 0).collect():
-            problems.append(f"{r.table_name}.{r.column_name}: {r.too_long} values longer than {r.max_length}")
+        parts.append(
+            lengths.where(F.col("too_long") > 0).select(
+                F.format_string("%s.%s: %d values longer than %d", "table_name", "column_name", "too_long", "max_length").alias("problem")
+            )
+        )
+    if value_rules is not None:
+        parts.append(
+            value_rules.where(F.col("bad_rows") > 0).select(
+                F.format_string("%s.%s: %d %s", "table_name", "column_name", "bad_rows", "rule").alias("problem")
+            )
+        )
     if keys is not None:
-        for r in keys.where((F.col("duplicate_keys") > 0) | (F.col("null_keys") > 0)).collect():
-            problems.append(f"{r.table_name}.{r.key_column}: {r.duplicate_keys} repeated keys, {r.null_keys} NULL keys")
+        parts.append(
+            keys.where((F.col("duplicate_keys") > 0) | (F.col("null_keys") > 0)).select(
+                F.format_string("%s.%s: %d repeated keys, %d NULL keys", "table_name", "key_column", "duplicate_keys", "null_keys").alias("problem")
+            )
+        )
     if orphans is not None:
-        for r in orphans.where(F.col("orphan_rows") > 0).collect():
-            problems.append(f"{r.fk_column} -> {r.dim_table}: {r.orphan_rows} orphan rows, values {r.orphan_values[:20]}")
-    return problems
+        parts.append(
+            orphans.where(F.col("orphan_rows") > 0).select(
+                F.format_string(
+                    "%s -> %s: %d orphan rows, values %s",
+                    "fk_column",
+                    "dim_table",
+                    "orphan_rows",
+                    F.slice("orphan_values", 1, 20).cast("string"),
+                ).alias("problem")
+            )
+        )
+    if not parts:
+        return []
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    return sorted(r.problem for r in found.collect())
 
 
 def require_valid(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> None:
     """Raise :class:`ConstraintViolation` unless NOT NULL, length and key rules hold."""
-    problems = violations(
-        not_null_report(spark, tables), length_report(spark, tables), key_report(spark, tables)
-    )
+    problems = violations(value_rules=value_rules_report(spark, tables), keys=key_report(spark, tables))
     if problems:
         raise ConstraintViolation(problems)

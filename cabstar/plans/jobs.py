@@ -16,7 +16,6 @@ from cabstar.operators import constraints as C
 from cabstar.plans import warehouse as W
 from cabstar.plans.inputs import GREEN_SOURCES, LOOKUP_SOURCE, TripSources, YELLOW_SOURCES, read_table
 from cabstar.plans.model import denormalize, star_dimensions
-from cabstar.plans.quality import _per_source, classified_report, quarantine_rows
 from cabstar.schemas import (
     FACT_TRIPS,
     GREEN_STAGING,
@@ -137,13 +136,10 @@ def check_orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every rejected staged trip, with its source and reason, to a quarantine table
-    beside the fact load; returns the quarantined rows."""
-    wh = new_warehouse(spark, "quarantine")
-    classified = classified_report(_per_source(spark, folder))
-    path = f"{wh.root}/quarantine/all_taxi_trips"
-    quarantine_rows(classified).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Full refresh that also keeps every rejected staged trip, with its source table and
+    reason, in ``stg.rejected_trips``; returns those rows."""
+    W.refresh(new_warehouse(spark, "quarantine"), raw_sources(spark, folder), keep_rejected=True)
+    return spark.table(W.QUARANTINE_TABLE)
 
 
 def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +152,7 @@ def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_denormalized_trips(spark: SparkSession, folder: str) -> DataFrame:
+def denormalized_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Write fact trips joined to every dimension as one wide table and read it back."""
     wh = new_warehouse(spark, "wide")
     src = TripSources.from_folder(spark, folder)

@@ -169,8 +169,8 @@ def star_dimensions(spark: SparkSession, src: TripSources) -> dict[str, DataFram
     }
 
 
-def denormalized_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact trips joined to every dimension as one wide table."""
+def wide_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact trips joined to every dimension as one wide table (not written)."""
     src = TripSources.from_folder(spark, folder)
     fact, _ = src.fact()
     dimensions = star_dimensions(spark, src)

@@ -23,7 +23,9 @@ or deleted in place:
 from __future__ import annotations
 
 import json
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,12 +34,13 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from cabstar.operators import constraints as C
 from cabstar.operators import dimensions as dims
-from cabstar.operators.trips import YELLOW, valid_trips
+from cabstar.operators.trips import GREEN, VALID, YELLOW, classified_trips, valid_trips
 from cabstar.operators.keys import number_rows
 from cabstar.functions.expressions import load_time_literal
 from cabstar.schemas import (
     ALL_TABLES,
     FACT_TRIPS,
+    TRIP_COLUMNS,
     GREEN_STAGING,
     STAGING,
     WAREHOUSE,
@@ -100,21 +103,30 @@ class LoadRecord:
 class StagingArea:
     """One staging run: restartable, exactly-once loads of sources into staging tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, new: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        # A run folder made just now has no ledger yet; an existing one is read on first use.
+        self._committed: dict[str, LoadRecord] | None = {} if new else None
+        self._lock = threading.Lock()
 
     @property
     def ledger(self) -> str:
         return f"{self.folder}/_loads"
 
-    def committed(self) -> dict[str, LoadRecord]:
-        """Committed loads by source; the first commit of a source wins."""
-        out: dict[str, LoadRecord] = {}
-        rows = _read_markers(self.spark, self.ledger, LOAD_SCHEMA)
-        for r in sorted(rows, key=lambda r: r.attempt):
-            out.setdefault(r.source_table, LoadRecord(**r.asDict()))
-        return out
+    def committed(self, refresh: bool = False) -> dict[str, LoadRecord]:
+        """Committed loads by source; the first commit of a source wins.
+
+        The ledger is read once per object and kept up to date by :meth:`commit`; pass
+        ``refresh`` to re-read it when another process may have committed meanwhile.
+        """
+        if self._committed is None or refresh:
+            out: dict[str, LoadRecord] = {}
+            rows = _read_markers(self.spark, self.ledger, LOAD_SCHEMA)
+            for r in sorted(rows, key=lambda r: r.attempt):
+                out.setdefault(r.source_table, LoadRecord(**r.asDict()))
+            self._committed = out
+        return dict(self._committed)
 
     def write_attempt(self, source: str, spec: TableSpec, staged: DataFrame) -> LoadRecord:
         """Write ``staged`` rows to a fresh attempt folder, counting them during the write."""
@@ -146,6 +158,23 @@ class StagingArea:
             (record.source_table, record.target_table, record.rows_written, record.elapsed_seconds, record.path, record.attempt),
             LOAD_SCHEMA,
         )
+        with self._lock:
+            if self._committed is not None:
+                self._committed.setdefault(record.source_table, record)
+
+    def load_all(self, loads: list[tuple[str, TableSpec, DataFrame]], parallel: int = 4) -> list[LoadRecord]:
+        """Load independent sources concurrently (one Spark job each); skips committed ones."""
+        done = self.committed()
+        todo = [(s, spec, df) for s, spec, df in loads if s not in done]
+        def load_one(item):
+            record = self.write_attempt(*item)
+            self.commit(record)
+            return record
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo) or 1))) as pool:
+            list(pool.map(load_one, todo))
+        done = self.committed()
+        return [done[s] for s, _, _ in loads]
 
     def load(self, source: str, spec: TableSpec, staged: DataFrame) -> LoadRecord:
         """Load one source unless it is already committed; returns its load record."""
@@ -197,19 +226,21 @@ def stage_source(name: str, raw: DataFrame) -> tuple[TableSpec, DataFrame]:
     raise ValueError(f"no staging table for source {name}")
 
 
-def ingest_sources(staging: StagingArea, sources: dict[str, DataFrame]) -> list[LoadRecord]:
+def ingest_sources(staging: StagingArea, sources: dict[str, DataFrame], parallel: int = 4) -> list[LoadRecord]:
     """Stage every source once; safe to call again after a stop at any point.
 
-    The zone lookup is checked (key, NOT NULL, lengths) before it is written, so a bad
-    lookup writes nothing.
+    Sources load concurrently, each in its own Spark job and attempt folder. The zone lookup
+    is checked (key, NOT NULL, lengths) before anything is written, so a bad lookup writes
+    nothing.
     """
-    records = []
+    loads = []
+    done = staging.committed()
     for name, raw in sources.items():
         spec, staged = stage_source(name, raw)
-        if spec is ZONE_LOOKUP_STAGING and name not in staging.committed():
+        if spec is ZONE_LOOKUP_STAGING and name not in done:
             C.require_valid(staging.spark, {spec.qualified_name: (staged, spec)})
-        records.append(staging.load(name, spec, staged))
-    return records
+        loads.append((name, spec, staged))
+    return staging.load_all(loads, parallel)
 
 
 # -- warehouse ------------------------------------------------------------------------
@@ -221,21 +252,25 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: tuple | None = None
 
     def ensure_namespaces(self) -> None:
         for ns in (STAGING, WAREHOUSE):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
 
     def new_staging(self) -> StagingArea:
-        return StagingArea(self.spark, f"{self.root}/{STAGING}/{run_id()}")
+        return StagingArea(self.spark, f"{self.root}/{STAGING}/{run_id()}", new=True)
 
     # -- published versions -----------------------------------------------------------
-    def published(self) -> dict[str, list[str]] | None:
-        """Folders of each table in the newest complete version, or None before the first."""
-        rows = _read_markers(self.spark, f"{self.root}/{WAREHOUSE}/_published", MARKER_SCHEMA)
-        if not rows:
-            return None
-        return json.loads(max(rows, key=lambda r: r.version).tables)
+    def published(self, refresh: bool = False) -> dict[str, list[str]] | None:
+        """Folders of each table in the newest complete version, or None before the first.
+
+        Read once per object and updated by :meth:`publish`; ``refresh`` re-reads the markers.
+        """
+        if self._published is None or refresh:
+            rows = _read_markers(self.spark, f"{self.root}/{WAREHOUSE}/_published", MARKER_SCHEMA)
+            self._published = (json.loads(max(rows, key=lambda r: r.version).tables) if rows else None,)
+        return self._published[0]
 
     def table(self, name: str) -> DataFrame:
         spec = next(t for t in WAREHOUSE_TABLES if t.name == name)
@@ -254,15 +289,17 @@ class Warehouse:
         for spec in WAREHOUSE_TABLES:
             self.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(version[spec.name])}")
 
-    def write_version(self, tables: dict[str, DataFrame], version: str) -> dict[str, list[str]]:
-        paths = {}
-        for spec in WAREHOUSE_TABLES:
-            if spec.name not in tables:
-                continue
+    def write_version(self, tables: dict[str, DataFrame], version: str, parallel: int = 4) -> dict[str, list[str]]:
+        """Write each given table to a new folder of ``version``; independent writes run concurrently."""
+        specs = [spec for spec in WAREHOUSE_TABLES if spec.name in tables]
+
+        def write(spec: TableSpec) -> tuple[str, str]:
             path = f"{self.root}/{WAREHOUSE}/{spec.name}/{version}"
             tables[spec.name].select(*spec.column_names).write.mode("errorifexists").parquet(path)
-            paths[spec.name] = [path]
-        return paths
+            return spec.name, path
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+            return {name: [path] for name, path in pool.map(write, specs)}
 
     def check(self, folders: dict[str, list[str]], extra: dict[str, tuple[DataFrame, TableSpec]] | None = None) -> list[str]:
         """Run every declared rule over written folders; returns the problems found."""
@@ -275,10 +312,9 @@ class Warehouse:
         dims_by_name = {s.name: tables[s.qualified_name][0] for s in WAREHOUSE_TABLES if s is not FACT_TRIPS}
         fact = tables[FACT_TRIPS.qualified_name][0]
         return C.violations(
-            C.not_null_report(self.spark, tables),
-            C.length_report(self.spark, tables),
-            C.key_report(self.spark, tables),
-            C.orphan_report(self.spark, fact, dims_by_name),
+            value_rules=C.value_rules_report(self.spark, tables),
+            keys=C.key_report(self.spark, tables),
+            orphans=C.orphan_report(self.spark, fact, dims_by_name),
         )
 
     def publish(
@@ -299,6 +335,7 @@ class Warehouse:
         if problems:
             raise C.ConstraintViolation(problems)
         _write_marker(self.spark, f"{self.root}/{WAREHOUSE}/_published/{version}", (version, json.dumps(folders)), MARKER_SCHEMA)
+        self._published = (folders,)
         self.attach()
         return folders
 
@@ -368,7 +405,33 @@ def build_tables(spark: SparkSession, staging: StagingArea, load_time=None) -> d
     }
 
 
-def refresh(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=None) -> DataFrame:
+QUARANTINE_TABLE = f"{STAGING}.rejected_trips"
+
+
+def quarantine(staging: StagingArea) -> LoadRecord:
+    """Write every staged trip the fact load rejects, with its source and first failed rule.
+
+    Rows are classified per committed source load, so each keeps its source table name;
+    they are mapped to trip columns exactly as valid trips are. Committed once per run.
+    """
+    parts = []
+    for record in staging.committed().values():
+        if record.target_table == YELLOW_STAGING.qualified_name:
+            feed, spec = YELLOW, YELLOW_STAGING
+        elif record.target_table == GREEN_STAGING.qualified_name:
+            feed, spec = GREEN, GREEN_STAGING
+        else:
+            continue
+        rows = staging.spark.read.schema(spec.struct).parquet(record.path)
+        parts.append(classified_trips(rows, feed, record.source_table))
+    rejected = parts[0]
+    for p in parts[1:]:
+        rejected = rejected.unionByName(p)
+    rejected = rejected.where(F.col("reason") != VALID).select("source_table", "reason", *TRIP_COLUMNS)
+    return staging.commit_frame("rejected_trips", QUARANTINE_TABLE, rejected)
+
+
+def refresh(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=None, keep_rejected: bool = False) -> DataFrame:
     """Full refresh: fresh staging, staged sources, built and checked tables, one switch.
 
     Returns (table_name, row_count) of the newly published tables. On any failure the
@@ -379,6 +442,9 @@ def refresh(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=None)
     staging = warehouse.new_staging()
     ingest_sources(staging, sources)
     staging.publish()
+    if keep_rejected:
+        record = quarantine(staging)
+        spark.sql(f"CREATE OR REPLACE VIEW {QUARANTINE_TABLE} AS {_view_sql([record.path])}")
     tables = build_tables(spark, staging, load_time)
     lookup = staging.table(ZONE_LOOKUP_STAGING)
     warehouse.publish(tables, extra_checks={ZONE_LOOKUP_STAGING.qualified_name: (lookup, ZONE_LOOKUP_STAGING)})
