@@ -20,15 +20,18 @@ def append_table(df: DataFrame, table: str, rows_per_file: int = 5_000_000) -> i
     Returns the rows written, counted during the write itself.
     """
     obs = Observation(f"append_{table}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").option("maxRecordsPerFile", rows_per_file)
-    if df.sparkSession.catalog.tableExists(table):
-        target_columns = df.sparkSession.table(table).columns
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        target_columns = spark.table(table).columns
         missing = [c for c in df.columns if c not in target_columns]
         if missing:
             raise ValueError(f"columns not in {table}: {missing}")
-        df.select(*target_columns).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(table)
+        aligned = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in target_columns])
+        aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(table)
     else:
-        writer.saveAsTable(table)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").option(
+            "maxRecordsPerFile", rows_per_file
+        ).saveAsTable(table)
     return int(obs.get["rows"])
 
 
