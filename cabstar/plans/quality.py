@@ -149,6 +149,39 @@ def fact_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_report(src.trip_rows())
 
 
+# Charges that make up a trip's total; optional ones count as 0 when missing.
+CORE_CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
+OPTIONAL_CHARGES = ("congestion_surcharge", "airport_fee", "ehail_fee")
+
+
+def fare_reconciliation_report(trips: DataFrame) -> DataFrame:
+    """Per taxi type: trips whose charges add up to the total exactly (in cents), those that
+    do not, those that cannot be checked (a core charge or the total missing), and the summed
+    absolute difference of the unbalanced ones."""
+    parts = [F.col(c).cast("decimal(18,2)") for c in CORE_CHARGES] + [
+        F.coalesce(F.col(c).cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")) for c in OPTIONAL_CHARGES
+    ]
+    charges = parts[0]
+    for p in parts[1:]:
+        charges = charges + p
+    total = F.col("total_amount").cast("decimal(18,2)")
+    diff = F.abs(total - charges)
+    known = charges.isNotNull() & total.isNotNull()
+    return trips.groupBy("taxi_type_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(known & (diff == 0)).alias("balanced"),
+        F.count_if(known & (diff != 0)).alias("unbalanced"),
+        F.count_if(~known).alias("unchecked"),
+        F.coalesce(F.sum(F.when(known, diff)), F.lit(0)).cast("decimal(18,2)").alias("imbalance"),
+    )
+
+
+def fare_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each fact trip's total equals the sum of its charges, per taxi type."""
+    src = TripSources.from_folder(spark, folder, lookup=False)
+    return fare_reconciliation_report(src.trip_rows())
+
+
 def missing_spellings_report(raw_text: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """How often each missing-value spelling occurs as a whole value in each column."""
     tokens = list(tokens)
