@@ -171,18 +171,21 @@ def orphan_report(
     """
     refs = spec.references
     pairs = F.array(*[F.struct(F.lit(c).alias("fk_column"), F.col(c).cast("int").alias("value")) for c in refs])
+    dim_of = F.create_map(*[x for c, d in refs.items() for x in (F.lit(c), F.lit(d))])
     used = (
         fact.select(F.explode(pairs).alias("p"))
         .where(F.col("p.value").isNotNull())
         .groupBy("p.fk_column", "p.value")
         .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("dim_table", dim_of[F.col("fk_column")])
     )
+    # Each dimension once, even when two key columns (pickup and dropoff) refer to it.
     members = None
-    for c, dim in refs.items():
+    for dim in dict.fromkeys(refs.values()):
         key = dimensions[dim].columns[0]
-        m = dimensions[dim].select(F.lit(c).alias("fk_column"), F.col(key).cast("int").alias("value"))
+        m = dimensions[dim].select(F.lit(dim).alias("dim_table"), F.col(key).cast("int").alias("value"))
         members = m if members is None else members.unionByName(m)
-    orphans = used.join(members.distinct(), ["fk_column", "value"], "left_anti")
+    orphans = used.join(members.distinct(), ["dim_table", "value"], "left_anti")
     per_column = orphans.groupBy("fk_column").agg(
         F.sum("rows").cast("bigint").alias("orphan_rows"), F.sort_array(F.collect_list("value")).alias("orphan_values")
     )

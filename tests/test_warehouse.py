@@ -156,3 +156,23 @@ def test_declared_columns(spark):
     trip_id = cols.where("table_name = 'dwh.all_taxi_trips' AND column_name = 'trip_id'").first()
     assert (trip_id.data_type, trip_id.not_null, trip_id.position) == ("BIGINT", True, 1)
     assert cols.where("table_name LIKE 'stg.%' AND table_name != 'stg.taxi_zone_lookup' AND not_null").count() == 0
+
+
+def test_orphan_report_lists_values(spark, sf001):
+    from cabstar.plans.inputs import TripSources
+    from cabstar.plans.model import star_dimensions
+
+    src = TripSources.from_folder(spark, sf001)
+    dims = star_dimensions(spark, src)
+    # Made-up fact keys: unseeded vendors 6 and 7, payment type 0, zone 900, and NULLs.
+    rows = [(6, 1, 1, 148, 236, 1), (6, 1, 1, 148, 236, 1), (7, 2, 0, 900, 236, 1), (None, 1, 1, None, 236, None)]
+    fact = spark.createDataFrame(
+        rows, "vendor_id int, taxi_type_id int, payment_type int, pickup_location_id int, dropoff_location_id int, rate_code_id int"
+    )
+    got = {r.fk_column: (r.orphan_rows, r.orphan_values) for r in C.orphan_report(spark, fact, dims).collect()}
+    assert got["vendor_id"] == (3, [6, 7])
+    assert got["payment_type"] == (1, [0])
+    assert got["pickup_location_id"] == (1, [900])
+    assert got["dropoff_location_id"] == (0, [])
+    assert got["rate_code_id"] == (0, [])
+    assert got["taxi_type_id"] == (0, [])
