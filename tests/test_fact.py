@@ -114,3 +114,20 @@ def test_fact_plan_has_no_python_and_no_single_partition_window(spark, sf001):
 def test_text_and_typed_yellow_stage_alike(spark, sf001):
     t = spark.read.parquet(f"{sf001}/yellow_tripdata_text.parquet")
     assert stage_yellow(t).count() == t.count()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from cabstar.plans import reports
+
+    def run():
+        src = TripSources.from_folder(spark, sf001, lookup=False)
+        hourly = sorted(map(tuple, reports.hourly_profile_report(src.trip_rows()).collect()))
+        first = src.staged_yellow().agg(F.min("tpep_pickup_datetime"), F.max("tpep_dropoff_datetime")).first()
+        return hourly, tuple(first)
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert run() == base
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
