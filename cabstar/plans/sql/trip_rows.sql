@@ -1,7 +1,8 @@
 -- Shared prelude of the reference SQL: staged feeds, fact trips and location members,
 -- written for DuckDB over the raw tables registered under their own names.
 -- NaN is matched through its text form: isnan() misses the NaNs of these files in DuckDB 2.0.
-WITH staged_yellow AS (
+-- ehail_fee is rounded to cents from its shortest decimal spelling (2.675 -> 2.68).
+WITH staged_yellow_typed AS (
     SELECT
         vendorid AS vendorid,
         tpep_pickup_datetime AS tpep_pickup_datetime,
@@ -23,7 +24,8 @@ WITH staged_yellow AS (
         CASE WHEN CAST(congestion_surcharge AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
         CASE WHEN CAST(airport_fee AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE airport_fee END AS airport_fee
     FROM yellow_tripdata
-    UNION ALL
+),
+staged_yellow_text AS (
     SELECT
         CAST(ROUND(CAST(CASE WHEN vendorid IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE vendorid END AS DOUBLE)) AS INTEGER) AS vendorid,
         CAST(CASE WHEN tpep_pickup_datetime IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE tpep_pickup_datetime END AS TIMESTAMP) AS tpep_pickup_datetime,
@@ -46,6 +48,11 @@ WITH staged_yellow AS (
         CAST(CASE WHEN airport_fee IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE airport_fee END AS DOUBLE) AS airport_fee
     FROM yellow_tripdata_text
 ),
+staged_yellow AS (
+    SELECT * FROM staged_yellow_typed
+    UNION ALL
+    SELECT * FROM staged_yellow_text
+),
 staged_green AS (
     SELECT
         vendorid AS vendorid,
@@ -62,7 +69,7 @@ staged_green AS (
         CASE WHEN CAST(mta_tax AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE mta_tax END AS mta_tax,
         CASE WHEN CAST(tip_amount AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE tip_amount END AS tip_amount,
         CASE WHEN CAST(tolls_amount AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE tolls_amount END AS tolls_amount,
-        CAST(CASE WHEN CAST(ehail_fee AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE ehail_fee END AS DECIMAL(8,2)) AS ehail_fee,
+        CAST(CASE WHEN CAST(ehail_fee AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE CAST(ehail_fee AS VARCHAR) END AS DECIMAL(8,2)) AS ehail_fee,
         CASE WHEN CAST(improvement_surcharge AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE improvement_surcharge END AS improvement_surcharge,
         CASE WHEN CAST(total_amount AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE total_amount END AS total_amount,
         payment_type AS payment_type,
