@@ -31,7 +31,6 @@ from cabstar.functions.expressions import (
 )
 from cabstar.operators.joins import insert_if_absent, union_keys
 from cabstar.schemas import (
-    DIM_DATE,
     DIM_LOCATION,
     DIM_PAYMENT_TYPE,
     DIM_RATE_CODE,
@@ -201,19 +200,3 @@ SEEDED_ROWS = {
     "dim_taxi_type": len(TAXI_TYPE_SEED),
     "dim_payment_type": len(PAYMENT_TYPE_SEED),
 }
-
-__all__ = [
-    "UNKNOWN_KEY",
-    "dim_vendor",
-    "dim_taxi_type",
-    "dim_payment_type",
-    "dim_rate_code",
-    "dim_location",
-    "dim_date",
-    "location_members",
-    "observed_rate_codes",
-    "observed_locations",
-    "infer_rate_codes",
-    "infer_locations",
-    "DIM_DATE",
-]

@@ -18,6 +18,7 @@ from cabstar.plans.inputs import GREEN_SOURCES, LOOKUP_SOURCE, TripSources, YELL
 from cabstar.plans.model import denormalize, star_dimensions
 from cabstar.schemas import (
     FACT_TRIPS,
+    TableSpec,
     GREEN_STAGING,
     WAREHOUSE_TABLES,
     YELLOW_STAGING,
@@ -97,15 +98,14 @@ def load_month_incremental(spark: SparkSession, folder: str) -> DataFrame:
 # -- checks before publishing ---------------------------------------------------------
 
 
-def _built(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, object]]:
+def _built(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, TableSpec]]:
+    """The staged lookup and the seven tables a refresh would publish, built in memory."""
     src = TripSources.from_folder(spark, folder)
     fact, _ = src.fact()
-    tables = {spec.qualified_name: (df, spec) for spec, df in zip(
-        [s for s in WAREHOUSE_TABLES if s is not FACT_TRIPS],
-        [star_dimensions(spark, src)[s.name] for s in WAREHOUSE_TABLES if s is not FACT_TRIPS],
-    )}
-    tables[FACT_TRIPS.qualified_name] = (fact, FACT_TRIPS)
-    tables = {ZONE_LOOKUP_STAGING.qualified_name: (src.staged_lookup(), ZONE_LOOKUP_STAGING), **tables}
+    dimensions = star_dimensions(spark, src)
+    tables = {ZONE_LOOKUP_STAGING.qualified_name: (src.staged_lookup(), ZONE_LOOKUP_STAGING)}
+    for spec in WAREHOUSE_TABLES:
+        tables[spec.qualified_name] = (fact if spec is FACT_TRIPS else dimensions[spec.name], spec)
     return tables
 
 

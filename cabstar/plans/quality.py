@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.expressions import MISSING_TOKENS, round_half_even_int
 from cabstar.operators.dimensions import PAYMENT_TYPE_SEED, RATE_CODE_SEED, VENDOR_SEED
-from cabstar.operators.trips import GREEN, REASONS, VALID, YELLOW, Feed, classified_trips
+from cabstar.operators.trips import GREEN, VALID, YELLOW, Feed, classified_trips
 from cabstar.plans.inputs import TripSources, read_table
 from cabstar.schemas import FACT_MEASURES, GREEN_STAGING, TRIP_COLUMNS, YELLOW_STAGING
 from cabstar.sources.staging import is_text_source, stage_file_rows
@@ -202,15 +202,3 @@ def missing_spellings_report(raw_text: DataFrame, tokens=MISSING_TOKENS) -> Data
 def missing_value_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Census of missing-value spellings per column of the comma-separated yellow file."""
     return missing_spellings_report(read_table(spark, folder, "yellow_tripdata_text"))
-
-
-__all__ = [
-    "REASONS",
-    "observed_code_counts",
-    "invalid_trip_counts",
-    "duplicate_trip_summary",
-    "fact_column_profile",
-    "missing_value_spellings",
-    "classified_report",
-    "quarantine_rows",
-]
