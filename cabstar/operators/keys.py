@@ -7,8 +7,12 @@ counts rows per partition, a running sum over that per-partition table (one row
 split, never per trip) gives each partition its first key, and a broadcast join adds the
 offset back. The trips themselves are never shuffled.
 
-The tags come from the scan's own partitioning, which is deterministic for the same files,
-so a recomputed partition after a lost executor receives the same keys.
+The tags come from the scan's own partitioning. A recomputed partition after a lost
+executor re-reads the same file split and receives the same keys. The counting pass and
+the numbering pass must also plan the same splits; Spark sizes splits from the cluster's
+current parallelism unless ``spark.sql.files.minPartitionNum`` is set, so it is pinned for
+the session (to its current parallelism) when unset, and executors coming or going between
+the passes cannot change the splits.
 """
 
 from __future__ import annotations
@@ -26,6 +30,12 @@ _PART, _POS, _GROUP = "__part", "__pos", "__group"
 MAX_BROADCAST_PARTITIONS = 4_000_000
 
 
+def pin_file_splits(spark) -> None:
+    """Fix how files are cut into partitions for the rest of the session, if not yet fixed."""
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+
+
 def _tag(df: DataFrame, group: int) -> DataFrame:
     # The partition index sits in the upper 31 bits of monotonically_increasing_id.
     mono = F.monotonically_increasing_id()
@@ -44,7 +54,9 @@ def number_rows(parts: Sequence[DataFrame], key: str = "trip_id", start: int = 1
     Returns the numbered union (``key`` first) and the per-part counts
     ``(part, rows, first_key, last_key)``.
     """
-    work_root(parts[0].sparkSession)  # checkpoint() below needs the shared folder
+    spark = parts[0].sparkSession
+    work_root(spark)  # checkpoint() below needs the shared folder
+    pin_file_splits(spark)
     tagged = [_tag(p, i) for i, p in enumerate(parts)]
     counts = tagged[0].groupBy(_GROUP, _PART).count()
     for t in tagged[1:]:

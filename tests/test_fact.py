@@ -131,3 +131,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert run() == base
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_numbering_survives_a_change_of_cluster_parallelism(spark, sf001):
+    src = TripSources.from_folder(spark, sf001, lookup=False)
+    fact, _ = build_fact(src.staged_yellow(), src.staged_green(), "2024-02-01 00:00:00")
+    # Executors joining or leaving change the default parallelism Spark sizes file splits by.
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    try:
+        n = fact.count()
+        stats = fact.agg(F.min("trip_id"), F.max("trip_id"), F.countDistinct("trip_id")).first()
+        assert tuple(stats) == (1, n, n)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
