@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# Rows per database round trip, as the batched inserts of the original loader used.
+# Rows per database round trip: large enough to amortise the trip, small enough for one insert batch.
 DEFAULT_BATCH_ROWS = 300_000
 
 
