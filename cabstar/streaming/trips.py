@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstar.functions.expressions import cents, load_time_literal
@@ -201,8 +201,11 @@ def stream_late_counts(
         done = ledger.committed()
         if source in done:
             return
-        seen = [r.path for r in done.values() if r.target_table == "late_trip_counts"]
-        latest_pickup = spark.read.parquet(*seen).agg(F.max("max_pickup")).collect()[0][0] if seen else None
+        earlier = sorted(r.source_table for r in done.values() if r.target_table == "late_trip_counts")
+        # Each summary carries the latest pickup seen up to its batch, so only the last is read.
+        latest_pickup = (
+            spark.read.parquet(done[earlier[-1]].path).agg(F.max("latest_pickup")).collect()[0][0] if earlier else None
+        )
         hours = batch.withColumn("window_start", F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz")).withColumn(
             "window_end", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1))
         )
@@ -217,6 +220,10 @@ def stream_late_counts(
             F.count_if(late).alias("late_trips"),
             F.max("pickup_datetime").alias("max_pickup"),
         )
+        running = F.max("max_pickup").over(Window.partitionBy())
+        if latest_pickup is not None:
+            running = F.greatest(running, F.lit(latest_pickup).cast("timestamp_ntz"))
+        summary = summary.withColumn("latest_pickup", running)
         ledger.commit_frame(source, "late_trip_counts", summary)
 
     q = (
