@@ -322,16 +322,24 @@ class Warehouse:
         tables: dict[str, DataFrame],
         keep: dict[str, list[str]] | None = None,
         extra_checks: dict[str, tuple[DataFrame, TableSpec]] | None = None,
+        appended_only: bool = False,
     ) -> dict[str, list[str]]:
         """Write, check and switch to a new version; raises and switches nothing on failure.
 
         ``keep`` lists folders of the current version carried over (an appended fact keeps
-        its earlier folders and adds a new one).
+        its earlier folders and adds a new one). With ``appended_only`` the carried-over fact
+        folders are not checked again: dimensions only ever gain members, and new rows take
+        keys above every existing one, so the earlier rows still pass.
         """
         version = run_id()
         written = self.write_version(tables, version)
         folders = {name: list((keep or {}).get(name, [])) + written.get(name, []) for name in [t.name for t in WAREHOUSE_TABLES]}
-        problems = self.check(folders, extra_checks)
+        checked = dict(folders)
+        if appended_only:
+            # Carried-over fact folders passed their checks when first published; new rows get
+            # keys above all of them, so only the new folder (with every dimension) is checked.
+            checked[FACT_TRIPS.name] = written[FACT_TRIPS.name]
+        problems = self.check(checked, extra_checks)
         if problems:
             raise C.ConstraintViolation(problems)
         _write_marker(self.spark, f"{self.root}/{WAREHOUSE}/_published/{version}", (version, json.dumps(folders)), MARKER_SCHEMA)
@@ -478,6 +486,7 @@ def append_month(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=
     folders = warehouse.publish(
         {"dim_rate_code": rate, "dim_location": loc, "all_taxi_trips": new_fact},
         keep={name: paths for name, paths in current.items() if name not in ("dim_rate_code", "dim_location")},
+        appended_only=True,
     )
     return spark.read.schema(FACT_TRIPS.struct).parquet(*folders["all_taxi_trips"]).select(*FACT_TRIPS.column_names)
 
