@@ -243,6 +243,29 @@ def ingest_sources(staging: StagingArea, sources: dict[str, DataFrame], parallel
     return staging.load_all(loads, parallel)
 
 
+def ingest_files(staging: StagingArea, files: dict[str, str | list[str]], parallel: int = 4) -> list[LoadRecord]:
+    """Stage files given by path, each read as CSV or Parquet according to its name.
+
+    ``files`` maps a source name (which names its staging table, e.g. ``yellow_tripdata``) to
+    one path or several. Every name is routed before anything is read, so an unsupported file
+    fails the whole load up front.
+    """
+    from cabstar.sources.files import file_format, scan_by_format
+
+    for name, paths in files.items():
+        for path in [paths] if isinstance(paths, str) else paths:
+            if file_format(path.rstrip("/").rsplit("/", 1)[-1].strip()) is None:
+                raise ValueError(f"unsupported file format for {name}: {path}")
+    sources = {}
+    for name, paths in files.items():
+        frames = [scan_by_format(staging.spark, p) for p in ([paths] if isinstance(paths, str) else paths)]
+        staged = frames[0]
+        for f in frames[1:]:
+            staged = staged.unionByName(f, allowMissingColumns=False)
+        sources[name] = staged
+    return ingest_sources(staging, sources, parallel)
+
+
 # -- warehouse ------------------------------------------------------------------------
 
 

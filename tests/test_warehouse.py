@@ -176,3 +176,21 @@ def test_orphan_report_lists_values(spark, sf001):
     assert got["dropoff_location_id"] == (0, [])
     assert got["rate_code_id"] == (0, [])
     assert got["taxi_type_id"] == (0, [])
+
+
+def test_ingest_files_routes_by_name(spark, sf001):
+    root = fresh_root()
+    text = read_table(spark, sf001, "yellow_tripdata_text")
+    csv_path = f"{root}/in/yellow_2023_12.csv"
+    text.write.option("header", True).option("escape", '"').option("ignoreTrailingWhiteSpace", False).option(
+        "ignoreLeadingWhiteSpace", False
+    ).csv(csv_path)
+    wh = W.Warehouse(spark, root)
+    staging = wh.new_staging()
+    records = W.ingest_files(staging, {"yellow_tripdata": f"{sf001}/yellow_tripdata.parquet", "yellow_tripdata_text": csv_path})
+    assert {r.source_table: r.rows_written for r in records} == {
+        "yellow_tripdata": read_table(spark, sf001, "yellow_tripdata").count(),
+        "yellow_tripdata_text": text.count(),
+    }
+    with pytest.raises(ValueError):
+        W.ingest_files(wh.new_staging(), {"green_tripdata": f"{root}/in/green.json"})
