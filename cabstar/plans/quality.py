@@ -93,6 +93,19 @@ def invalid_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("taxi_type_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def pickup_month_report(classified: DataFrame) -> DataFrame:
+    """Staged rows and valid rows per source table and pickup month ('yyyy-MM', NULL when the
+    pickup time is missing), to spot rows outside the period a file is meant to cover."""
+    return classified.groupBy(
+        "source_table", F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason") == VALID).alias("valid_rows"))
+
+
+def pickup_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and valid rows per source table and pickup month."""
+    return pickup_month_report(classified_report(_per_source(spark, folder)))
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason") != VALID).select("source_table", "reason", *TRIP_COLUMNS)
 
