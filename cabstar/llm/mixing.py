@@ -154,10 +154,11 @@ def choose_copies(
     weights: Sequence[float] = SOURCE_WEIGHTS,
     share: float = MIX_SHARE,
     most_copies: int = MOST_COPIES,
+    onto: DataFrame | None = None,
 ) -> tuple[DataFrame, dict[str | None, int], dict[str | None, float]]:
-    """How often the mix takes each document: the rows of ``sizes`` (see ``sized``) with ``copies``.
+    """How often the mix takes each document: ``onto`` (by default ``sizes``, see ``sized``) with ``copies``.
 
-    Also returns the size and the target of each source. The same rows and seed always give the same copies. A
+    ``onto`` needs ``doc_id`` and ``sources`` as ``sizes`` has them; they are not exchanged. Also returns the size and the target of each source. The same rows and seed always give the same copies. A
     document without a source takes no part. Null ids are allowed, but share one place in the seeded order.
     """
     spark = sizes.sparkSession
@@ -210,16 +211,27 @@ def choose_copies(
                 cuts[members] = (list(members), base, high, high, 0.0)
         narrow = again
     state = F.broadcast(spark.createDataFrame(list(cuts.values()), schema))  # a row for each pattern
-    placed = sizes.join(state, "sources").withColumn("place", place)
     last = (
-        placed.where("place >= low AND place < high AND wanted >= 1")
+        sizes.join(state, "sources")
+        .withColumn("place", place)
+        .where("place >= low AND place < high AND wanted >= 1")
         .select("sources", "doc_id", "size", "place", "wanted")
         .groupBy("sources")
         .applyInPandas(_last_choice, "doc_id long")
     )
     last = stored(last.distinct().withColumn("last", F.lit(1)), "mixing")  # at most LAST_DOCUMENTS for each pattern
     copies = F.col("base") + F.when((F.col("place") < F.col("low")) & (F.col("wanted") > 0), 1).otherwise(0) + F.coalesce("last", F.lit(0))
-    return placed.join(last, "doc_id", "left").select("doc_id", "sources", "size", copies.cast("int").alias("copies")), own, targets
+    onto = sizes if onto is None else onto
+    taken = onto.join(state, "sources").join(F.broadcast(last), "doc_id", "left").withColumn("place", place)
+    return taken.select(*onto.columns, copies.cast("int").alias("copies")), own, targets
+
+
+def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """``documents`` as the mix takes them: left out, once, or as several equal rows. Needs ``doc_id``, ``text`` and ``source``."""
+    sources = F.array("source")
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), sources.alias("sources"), F.struct("*").alias("row"))
+    taken = choose_copies(sized(documents, sources), seed, onto=rows)[0]
+    return taken.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,6 +182,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, part_shingles
     )
 
 
+def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
+    """``documents`` with one row group left of each near-duplicate group, that of the smallest id; all columns stay."""
+    dropped = near_duplicate_groups(documents, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
+    return documents.join(dropped, F.col("doc_id").cast("bigint") == F.col("_dropped"), "left_anti")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicate_groups(table(spark, folder, "documents"), percent=85)

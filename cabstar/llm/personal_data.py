@@ -110,25 +110,24 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pairs, begin, step, lambda state: state["found"])).otherwise(F.array().cast(SPAN))
 
 
-def candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the candidate ``spans`` of each text, with votes and shape; one pass over the texts."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def candidate_spans(text: Column) -> Column:
+    """The candidates of a text, with votes and shape."""
+    text = F.coalesce(text, F.lit(""))
     digits = text.rlike("[0-9]")
     nothing = F.array().cast(SPAN)
-    found = [
+    found = F.concat(
         F.when(text.contains("@"), _spans(text, "email", EMAIL)).otherwise(nothing),
         F.when(text.contains("+"), _spans(text, "phone", PHONE)).otherwise(nothing),
         *(F.when(digits, _spans(text, kind, pattern)).otherwise(nothing) for kind, pattern in (("ip", IP), ("card", CARD), ("key", KEY), ("number", NUMBER))),
-    ]
-    base = F.lit(len(BASE_KINDS))
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.concat(*found).alias("all")).select(
-        "doc_id",
-        # A candidate that overlaps an exact match is part of it.
-        F.filter(
-            "all",
-            lambda s: (s["kind"] < base) | ~F.exists("all", lambda b: (b["kind"] < base) & (b["start"] < s["end"]) & (s["start"] < b["end"])),
-        ).alias("spans"),
     )
+    base = F.lit(len(BASE_KINDS))
+
+    def free(every: Column) -> Column:  # a candidate that overlaps an exact match is part of it
+        return F.filter(
+            every, lambda s: (s["kind"] < base) | ~F.exists(every, lambda b: (b["kind"] < base) & (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        )
+
+    return F.get(F.transform(F.array(found), free), F.lit(0))
 
 
 def reliabilities(counts: Mapping[str, int], rounds: int = 100) -> tuple[float, list[dict[str, tuple[float, float]]]]:
@@ -184,23 +183,41 @@ def train_classifier(rows: Iterable[tuple[int, str, str, int]]) -> dict[tuple[in
     return {(kind, v, shape): personal(kind, v, shape) for kind, v, shape, _ in rows}
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``spans`` of personal data of every row of ``documents``, ordered by start, then kind.
+def accepted_combinations(spans: DataFrame) -> list[str]:
+    """Train on all candidates (a column ``spans``): the combinations of kind, votes and shape that count as personal."""
+    counts = spans.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.shape").count()
+    chances = train_classifier((r["kind"], r["votes"], r["shape"], r["count"]) for r in counts.collect())
+    return sorted(f"{k}{v}{shape}" for (k, v, shape), p in chances.items() if k >= len(BASE_KINDS) and p >= 0.5)
 
-    A span has ``kind`` (an index of ``KINDS``), ``start`` and ``end`` (code points, end exclusive). Needs ``doc_id``
-    and ``text``; a null text has no spans. Every row is judged by itself, so ids may be null or repeat.
-    """
-    found = stored(candidates(documents), "personal_data")
-    spans = found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.shape").count()
-    chances = train_classifier((r["kind"], r["votes"], r["shape"], r["count"]) for r in spans.collect())
-    accepted = sorted(f"{k}{v}{shape}" for (k, v, shape), p in chances.items() if k >= len(BASE_KINDS) and p >= 0.5)
+
+def personal_spans(spans: Column, accepted: list[str]) -> Column:
+    """The candidates that count, ordered by start, then kind, each with ``start``, ``kind`` (an index of ``KINDS``) and ``end``."""
 
     def counts(s: Column) -> Column:
         extra = F.concat(s["kind"].cast("string"), s["votes"], s["shape"]).isin(accepted) if accepted else F.lit(False)
         return (s["kind"] < len(BASE_KINDS)) | extra
 
-    kept = F.transform(F.filter("spans", counts), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return found.select("doc_id", F.array_sort(kept).alias("spans"))
+    kept = F.transform(F.filter(spans, counts), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    return F.array_sort(kept)
+
+
+def find_personal_data(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``spans`` of personal data of every row of ``documents``; places are code points, ends exclusive.
+
+    Needs ``doc_id`` and ``text``; a null text has no spans. Every row is judged by itself, so ids may be null or repeat.
+    """
+    found = stored(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), candidate_spans(F.col("text")).alias("spans")), "personal_data")
+    return found.select("doc_id", personal_spans(F.col("spans"), accepted_combinations(found)).alias("spans"))
+
+
+def without_personal_data(documents: DataFrame) -> DataFrame:
+    """``documents`` with every span of personal data in ``text`` replaced by its kind in brackets.
+
+    All other columns stay. The texts are read twice, once to train and once to replace, and never exchanged.
+    """
+    accepted = accepted_combinations(documents.select(candidate_spans(F.col("text")).alias("spans")))
+    text = F.get(F.transform(F.array(personal_spans(candidate_spans(F.col("text")), accepted)), lambda spans: redacted(F.col("text"), spans)), F.lit(0))
+    return documents.withColumn("text", text)
 
 
 def listed(spans: Column) -> Column:

@@ -258,6 +258,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, below: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose score is under ``below``. A null text is kept."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, first = word_features(part.column("text"))
+                totals = [
+                    max((s for _, _, s in segments(*model.word_scores(found[a:b]))), default=0.0) for a, b in zip(first[:-1], first[1:], strict=True)
+                ]
+                yield part.filter(pa.array(model.score(np.array(totals), np.diff(first)) < below))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Documents whose labels are never used to fit, so that they can judge the result."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
