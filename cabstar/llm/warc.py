@@ -34,8 +34,9 @@ READ_BYTES = 4 << 20
 
 def fit_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from a bounded sample of pages; empty if there are too few to learn from."""
-    sample = pages.where("html != ''").orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
-    samples = [r[0].encode() for r in sample.select(F.substring("html", 1, DICTIONARY_PAGE_CHARS)).collect()]
+    chosen = pages.where("html != ''").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
+    sample = pages.join(F.broadcast(chosen), "page_id").select(F.substring("html", 1, DICTIONARY_PAGE_CHARS))
+    samples = [r[0].encode() for r in sample.collect()]
     if len(samples) < 10:
         return b""
     try:
