@@ -115,7 +115,7 @@ class ToxicityModel:
     def surprise(self, total: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of the chance that a clean text of so many words holds a passage of that sum."""
         expected = self.height * np.maximum(n_words, 1) * np.exp(-self.decay * np.minimum(total, 600 / self.decay))
-        return -np.log(np.maximum(-np.expm1(-expected), 1e-30))
+        return np.where(total > 0, -np.log(np.maximum(-np.expm1(-expected), 1e-30)), 0.0)  # no passage is no surprise
 
     def score(self, total: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * self.surprise(total, n_words), -30, 30)))

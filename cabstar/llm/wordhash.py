@@ -120,14 +120,14 @@ def window_hashes(words: np.ndarray, size: int, seed: int = 2) -> np.ndarray:
 
 
 def shingle_sets(words: np.ndarray, first: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each text its distinct shingles of ``size`` words, sorted; a shorter text is one shingle."""
+    """For each text its distinct shingles of ``size`` words, sorted; a shorter text is one shingle, one without words has none."""
     windows = window_hashes(words, size)
     for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
         if b - a >= size:
             found = np.sort(windows[a : b - size + 1])
             yield found[np.concatenate(([True], found[1:] != found[:-1]))]
         else:
-            yield window_hashes(words[a:b], b - a)
+            yield window_hashes(words[a:b], b - a) if b > a else np.empty(0, np.uint64)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
