@@ -49,7 +49,7 @@ def write_clustered(
 def read_clustered(spark, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a clustered fact folder back; ``columns`` restores the declared order."""
     df = spark.read.parquet(path)
-    return df.select(*columns, "pickup_date") if columns else df
+    return df.withColumn("pickup_date", F.col("pickup_date").cast("date")).select(*columns, "pickup_date") if columns else df
 
 
 def partition_counts(clustered: DataFrame) -> DataFrame:

@@ -239,10 +239,11 @@ def violations(
         parts.append(
             orphans.where(F.col("orphan_rows") > 0).select(
                 F.format_string(
-                    "%s -> %s: %d orphan rows, values %s",
+                    "%s -> %s: %d orphan rows, %d values, among them %s",
                     "fk_column",
                     "dim_table",
                     "orphan_rows",
+                    F.size("orphan_values"),
                     F.slice("orphan_values", 1, 20).cast("string"),
                 ).alias("problem")
             )

@@ -27,13 +27,6 @@ def broadcast_if_bounded(df: DataFrame, rows: int | None = None, max_rows: int =
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def missing_keys(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` has no row in ``dim`` (an equi anti join)."""
-    dim_key = dim_key or key
-    right = dim.select(F.col(dim_key).alias("__dim_key")).distinct()
-    return df.join(right, df[key] == right["__dim_key"], "left_anti")
-
-
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, priority: str | None = None) -> DataFrame:
     """``target`` plus the ``incoming`` rows whose key it lacks; an existing row always wins.
 

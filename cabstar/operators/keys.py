@@ -2,17 +2,11 @@
 
 A global ``row_number()`` moves every row into one task, and
 ``monotonically_increasing_id()`` alone is unique but not dense. Instead each row is
-tagged with its partition index and its position inside that partition; one small job
-counts rows per partition, a running sum over that per-partition table (one row per input
-split, never per trip) gives each partition its first key, and a broadcast join adds the
-offset back. The trips themselves are never shuffled.
-
-The tags come from the scan's own partitioning. A recomputed partition after a lost
-executor re-reads the same file split and receives the same keys. The counting pass and
-the numbering pass must also plan the same splits; Spark sizes splits from the cluster's
-current parallelism unless ``spark.sql.files.minPartitionNum`` is set, so it is pinned for
-the session (to its current parallelism) when unset, and executors coming or going between
-the passes cannot change the splits.
+tagged with its partition index and its position inside that partition, and the tagged rows
+are written once. Counting and numbering both start from the written rows, so how files are
+split, or which executors are lost, cannot change a key. A running sum over the counts (one
+row per partition, never per trip) gives each partition its first key, and a join adds it to
+the positions. The trips themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,19 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstar.operators.joins import broadcast_if_bounded
-from cabstar.session import work_root
+from cabstar.session import new_run_dir
 
 _PART, _POS, _GROUP = "__part", "__pos", "__group"
-# Rows a broadcast offset table may hold: one row per input partition.
+# Rows a broadcast offset table may hold: one row of three numbers per partition.
 MAX_BROADCAST_PARTITIONS = 4_000_000
 
 
-def pin_file_splits(spark) -> None:
-    """Fix how files are cut into partitions for the rest of the session, if not yet fixed."""
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
-
-
 def _tag(df: DataFrame, group: int) -> DataFrame:
     # The partition index sits in the upper 31 bits of monotonically_increasing_id.
     mono = F.monotonically_increasing_id()
@@ -47,35 +35,25 @@ def _tag(df: DataFrame, group: int) -> DataFrame:
     )
 
 
-def number_rows(parts: Sequence[DataFrame], key: str = "trip_id", start: int = 1) -> tuple[DataFrame, DataFrame]:
+def number_rows(parts: Sequence[DataFrame], key: str = "trip_id", start: int = 1) -> DataFrame:
     """Give the rows of ``parts`` the keys ``start``..``start+n-1``, part by part.
 
     Every row of ``parts[0]`` gets a smaller key than any row of ``parts[1]`` and so on.
-    Returns the numbered union (``key`` first) and the per-part counts
-    ``(part, rows, first_key, last_key)``.
+    Returns the numbered union, ``key`` first. A row whose partition has no first key fails the
+    job rather than vanish.
     """
     spark = parts[0].sparkSession
-    work_root(spark)  # checkpoint() below needs the shared folder
-    pin_file_splits(spark)
-    tagged = [_tag(p, i) for i, p in enumerate(parts)]
-    counts = tagged[0].groupBy(_GROUP, _PART).count()
-    for t in tagged[1:]:
-        counts = counts.unionByName(t.groupBy(_GROUP, _PART).count())
-    # One row per (part, input partition): small, so a single-partition window is fine here.
+    tagged = _tag(parts[0], 0)
+    for i, p in enumerate(parts[1:], start=1):
+        tagged = tagged.unionByName(_tag(p, i))
+    path = new_run_dir(spark, "numbered_rows")
+    tagged.write.parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
+    # One row per (part, partition): small, so a single-partition window is fine here.
     order = Window.orderBy(_GROUP, _PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
-        _GROUP, _PART, "count", (F.sum("count").over(order) - F.col("count") + F.lit(start)).alias("__first")
-    ).checkpoint()
-    offsets_side = broadcast_if_bounded(offsets.drop("count"), offsets.count(), MAX_BROADCAST_PARTITIONS)
-    numbered = None
-    for t, p in zip(tagged, parts):
-        n = (
-            t.join(offsets_side, [_GROUP, _PART])
-            .select((F.col("__first") + F.col(_POS)).cast("bigint").alias(key), *[F.col(f"`{c}`") for c in p.columns])
-        )
-        numbered = n if numbered is None else numbered.unionByName(n)
-    summary = offsets.groupBy(F.col(_GROUP).alias("part")).agg(
-        F.sum("count").cast("bigint").alias("rows"), F.min("__first").cast("bigint").alias("first_key")
+    counts = stored.groupBy(_GROUP, _PART).count()
+    offsets = counts.select(_GROUP, _PART, (F.sum("count").over(order) - F.col("count") + F.lit(start)).alias("__first")).checkpoint()
+    first = F.coalesce("__first", F.raise_error("a partition of numbered rows has no first key").cast("bigint"))
+    return stored.join(broadcast_if_bounded(offsets, max_rows=MAX_BROADCAST_PARTITIONS), [_GROUP, _PART], "left").select(
+        (first + F.col(_POS)).cast("bigint").alias(key), *[F.col(f"`{c}`") for c in parts[0].columns]
     )
-    summary = summary.select("part", "rows", "first_key", (F.col("first_key") + F.col("rows") - 1).alias("last_key"))
-    return numbered, summary

@@ -107,19 +107,6 @@ def valid_trips(staged: DataFrame, feed: Feed) -> DataFrame:
     return staged.where(is_valid(feed)).select(*trip_columns(feed))
 
 
-def fact_trip_rows(yellow: DataFrame | None, green: DataFrame | None) -> DataFrame:
-    """Valid trips of both feeds, yellow then green, repeats kept (no key, no audit times)."""
-    parts = []
-    if yellow is not None:
-        parts.append(valid_trips(yellow, YELLOW))
-    if green is not None:
-        parts.append(valid_trips(green, GREEN))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def classified_trips(staged: DataFrame, feed: Feed, source: str | Column | None = None) -> DataFrame:
     """Every staged row of a feed mapped to trip columns, with its rejection ``reason``."""
     cols = [rejection_reason(feed).alias("reason")]

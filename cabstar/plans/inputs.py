@@ -71,8 +71,8 @@ class TripSources:
         """Valid trips of both feeds mapped to the 22 trip columns (no key, no audit times)."""
         return valid_trips(self.staged_yellow(), YELLOW).unionByName(valid_trips(self.staged_green(), GREEN))
 
-    def fact(self) -> tuple[DataFrame, DataFrame]:
-        """The numbered fact (25 columns) and its per-taxi-type key summary."""
+    def fact(self) -> DataFrame:
+        """The numbered fact (25 columns)."""
         return build_fact(self.staged_yellow(), self.staged_green(), self.load_time)
 
     # -- dimensions --------------------------------------------------------------------
@@ -87,26 +87,8 @@ class TripSources:
         return dims.dim_rate_code(self.spark, [self.staged_yellow()])
 
 
-def build_fact(yellow: DataFrame, green: DataFrame, load_time=None, start: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Valid yellow and green trips with dense keys (yellow first) and one load time.
-
-    Returns the fact with its 25 declared columns and the summary
-    ``(taxi_type_id, trips, first_trip_id, last_trip_id)``.
-    """
-    parts = [valid_trips(yellow, YELLOW), valid_trips(green, GREEN)]
-    numbered, summary = number_rows(parts, key="trip_id", start=start)
+def build_fact(yellow: DataFrame, green: DataFrame, load_time=None, start: int = 1) -> DataFrame:
+    """Valid yellow and green trips with dense keys (yellow first) and one load time, in 25 declared columns."""
+    numbered = number_rows([valid_trips(yellow, YELLOW), valid_trips(green, GREEN)], key="trip_id", start=start)
     at = load_time_literal(load_time)
-    fact = numbered.select(
-        *[
-            (at.alias(c) if c in ("created_at", "updated_at") else F.col(c))
-            for c in FACT_TRIPS.column_names
-        ]
-    )
-    feed_ids = F.when(F.col("part") == 0, F.lit(YELLOW.taxi_type_id)).otherwise(F.lit(GREEN.taxi_type_id))
-    summary = summary.select(
-        feed_ids.cast("int").alias("taxi_type_id"),
-        F.col("rows").alias("trips"),
-        F.col("first_key").alias("first_trip_id"),
-        F.col("last_key").alias("last_trip_id"),
-    )
-    return fact, summary
+    return numbered.select(*[at.alias(c) if c in ("created_at", "updated_at") else F.col(c) for c in FACT_TRIPS.column_names])

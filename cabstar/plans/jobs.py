@@ -70,6 +70,7 @@ def ingest_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     wh.ensure_namespaces()
     staging = wh.new_staging()
     W.ingest_sources(staging, raw_sources(spark, folder))
+    staging.publish()
     return staging.metrics()
 
 
@@ -95,13 +96,35 @@ def load_month_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return W.append_month(wh, raw_sources(spark, folder, ("yellow_tripdata_text",)))
 
 
+def clustered_reads(
+    spark: SparkSession,
+    folder: str,
+    first_day: str = "2024-01-15",
+    last_day: str = "2024-01-19",
+    start: str = "07:00:00",
+    end: str = "10:00:00",
+    taxi_type_id: int | None = None,
+) -> DataFrame:
+    """Published trips of some days and a time of day; only the folders of those days are read.
+
+    Both days are included, and the time ``start``, but not ``end``, which may be 24:00:00.
+    """
+    wh = new_warehouse(spark, "clustered_reads")
+    W.refresh(wh, raw_sources(spark, folder))
+    fact = access.read_clustered(spark, wh.published()[FACT_TRIPS.name][0], FACT_TRIPS.column_names)
+    chosen = fact.where(F.col("pickup_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    time = F.date_format("pickup_datetime", "HH:mm:ss.SSSSSS")
+    chosen = access.trips_by_keys(chosen.where((time >= start) & (time < end)), taxi_type_id=taxi_type_id)
+    return chosen.select(*FACT_TRIPS.column_names)
+
+
 # -- checks before publishing ---------------------------------------------------------
 
 
 def _built(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, TableSpec]]:
     """The staged lookup and the seven tables a refresh would publish, built in memory."""
     src = TripSources.from_folder(spark, folder)
-    fact, _ = src.fact()
+    fact = src.fact()
     dimensions = star_dimensions(spark, src)
     tables = {ZONE_LOOKUP_STAGING.qualified_name: (src.staged_lookup(), ZONE_LOOKUP_STAGING)}
     for spec in WAREHOUSE_TABLES:
@@ -116,8 +139,10 @@ def check_not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Longest value and too-long values of every bounded text column."""
-    tables = {k: v for k, v in _built(spark, folder).items() if k != FACT_TRIPS.qualified_name}
-    return C.length_report(spark, tables)
+    src = TripSources.from_folder(spark, folder)
+    dimensions = star_dimensions(spark, src)
+    tables = {spec.qualified_name: (dimensions[spec.name], spec) for spec in WAREHOUSE_TABLES if spec is not FACT_TRIPS}
+    return C.length_report(spark, {ZONE_LOOKUP_STAGING.qualified_name: (src.staged_lookup(), ZONE_LOOKUP_STAGING), **tables})
 
 
 def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +170,7 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
 def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact laid out by taxi type and pickup date; rows per written partition."""
     wh = new_warehouse(spark, "clustered")
-    fact, _ = TripSources.from_folder(spark, folder, lookup=False).fact()
+    fact = TripSources.from_folder(spark, folder, lookup=False).fact()
     path = access.write_clustered(fact, f"{wh.root}/all_taxi_trips")
     return access.partition_counts(spark.read.parquet(path)).select(
         F.col("taxi_type_id").cast("int"), F.col("pickup_date").cast("date"), F.col("trips").cast("bigint")
@@ -156,7 +181,7 @@ def denormalized_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Write fact trips joined to every dimension as one wide table and read it back."""
     wh = new_warehouse(spark, "wide")
     src = TripSources.from_folder(spark, folder)
-    fact, _ = src.fact()
+    fact = src.fact()
     dimensions = star_dimensions(spark, src)
     dimensions["dim_location"] = dimensions["dim_location"].checkpoint()
     dimensions["dim_rate_code"] = dimensions["dim_rate_code"].checkpoint()

@@ -1,8 +1,8 @@
 """Jobs that build the star schema's tables, and selections over the fact.
 
 Each job takes ``(spark, folder)`` where ``folder`` holds the raw tables, stages them in
-memory (nothing is written) and returns the built table or selection as a DataFrame.
-Selections are applied to the numbered fact, so trip ids are those of the full load.
+memory and returns the built table or selection as a DataFrame. Built tables are checked and
+published in the catalog. Selections read the numbered fact as laid out by taxi type and day.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from cabstar.operators import access
 from cabstar.operators import dimensions as dims
 from cabstar.operators.joins import broadcast_if_bounded
 from cabstar.plans.inputs import MANIFEST_SOURCE, TripSources, read_table
-from cabstar.schemas import DIM_DATE, FACT_TRIPS
+from cabstar.plans.warehouse import Warehouse
+from cabstar.schemas import DIM_DATE, DIM_LOCATION, DIM_RATE_CODE, FACT_TRIPS
+from cabstar.session import new_run_dir
 from cabstar.sources.files import plan_ingest, preview, route_source_files as route_files
 
 
@@ -44,12 +46,14 @@ def build_dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dim_rate_code(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded rate codes plus a placeholder per other code seen in staged yellow rows."""
-    return TripSources.from_folder(spark, folder, green=(), lookup=False).dim_rate_code()
+    codes = TripSources.from_folder(spark, folder, green=(), lookup=False).dim_rate_code()
+    return Warehouse(spark, new_run_dir(spark, "dim_rate_code")).publish_table(DIM_RATE_CODE, codes)
 
 
 def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup members, the unknown member and placeholders for yellow-only ids."""
-    return TripSources.from_folder(spark, folder, green=()).dim_location()
+    locations = TripSources.from_folder(spark, folder, green=()).dim_location()
+    return Warehouse(spark, new_run_dir(spark, "dim_location")).publish_table(DIM_LOCATION, locations)
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,23 +64,34 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips of both feeds, mapped to 25 columns, numbered 1..n, yellow first."""
-    fact, _ = TripSources.from_folder(spark, folder, lookup=False).fact()
-    return fact
+    wh = Warehouse(spark, new_run_dir(spark, "fact"))
+    src = TripSources.from_folder(spark, folder)
+    return wh.publish_table(FACT_TRIPS, src.fact(), star_dimensions(spark, src))
 
 
 def number_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Per taxi type: fact rows and the first and last trip id they received."""
-    _, summary = TripSources.from_folder(spark, folder, lookup=False).fact()
-    return summary
+    fact = TripSources.from_folder(spark, folder, lookup=False).fact()
+    return fact.groupBy("taxi_type_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.min("trip_id").alias("first_trip_id"), F.max("trip_id").alias("last_trip_id")
+    )
 
 
 # -- selections -----------------------------------------------------------------------
 
+DEFAULT_BOROUGH = "Northgate"
+
+
+def laid_out_fact(src: TripSources) -> DataFrame:
+    """The fact written by taxi type and pickup date and read back, so that a selection skips other folders."""
+    path = access.write_clustered(src.fact(), new_run_dir(src.spark, "all_taxi_trips"))
+    return access.read_clustered(src.spark, path, FACT_TRIPS.column_names)
+
 
-def trips_by_keys(spark: SparkSession, folder: str, vendor_id: int | None = 2, payment_type: int | None = 1, **keys) -> DataFrame:
-    """Fact trips equal on the given dimension keys (default: vendor 2 paying by card)."""
-    fact, _ = TripSources.from_folder(spark, folder, lookup=False).fact()
-    return access.trips_by_keys(fact, vendor_id=vendor_id, payment_type=payment_type, **keys)
+def trips_by_keys(spark: SparkSession, folder: str, **keys: int) -> DataFrame:
+    """Fact trips equal on all given dimension keys; without any key, those of vendor 2 paying by card."""
+    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
+    return access.trips_by_keys(fact, **(keys or {"vendor_id": 2, "payment_type": 1})).select(*FACT_TRIPS.column_names)
 
 
 def trips_by_time_range(
@@ -87,28 +102,29 @@ def trips_by_time_range(
     end: str = "2024-01-16 00:00:00",
 ) -> DataFrame:
     """Fact trips whose pickup (or dropoff) time lies in [start, end)."""
-    fact, _ = TripSources.from_folder(spark, folder, lookup=False).fact()
-    return access.trips_by_time(fact, column, start, end)
+    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
+    return access.trips_by_time(fact, column, start, end).select(*FACT_TRIPS.column_names)
 
 
 def trips_by_day_and_zone(
     spark: SparkSession, folder: str, day: str = "2024-01-20", pickup_location_id: int = 148, taxi_type_id: int | None = None
 ) -> DataFrame:
     """Fact trips picked up on one day in one pickup zone, optionally of one taxi type."""
-    fact, _ = TripSources.from_folder(spark, folder, lookup=False).fact()
-    return access.trips_by_day(fact, day, pickup_location_id, taxi_type_id)
+    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
+    return access.trips_by_day(fact, day, pickup_location_id, taxi_type_id).select(*FACT_TRIPS.column_names)
 
 
-def trips_by_zone_attributes(spark: SparkSession, folder: str, borough: str | None = "Northgate", zone: str | None = None) -> DataFrame:
-    """Fact trips whose pickup member has exactly the given borough and/or zone."""
+def trips_by_zone_attributes(spark: SparkSession, folder: str, borough: str | None = None, zone: str | None = None) -> DataFrame:
+    """Fact trips whose pickup member has exactly the given borough and/or zone (with neither: the default borough)."""
+    if borough is None and zone is None:
+        borough = DEFAULT_BOROUGH
     src = TripSources.from_folder(spark, folder)
-    fact, _ = src.fact()
-    return access.trips_by_attributes(fact, src.location_members(), borough, zone)
+    return access.trips_by_attributes(laid_out_fact(src), src.location_members(), borough, zone).select(*FACT_TRIPS.column_names)
 
 
 def trips_by_calendar_month(spark: SparkSession, folder: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Fact trips picked up in one calendar month, with their calendar attributes."""
-    fact, _ = TripSources.from_folder(spark, folder, lookup=False).fact()
+    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
     return access.trips_by_month(fact, dims.dim_date(spark), year, month)
 
 
@@ -172,7 +188,7 @@ def star_dimensions(spark: SparkSession, src: TripSources) -> dict[str, DataFram
 def wide_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Fact trips joined to every dimension as one wide table (not written)."""
     src = TripSources.from_folder(spark, folder)
-    fact, _ = src.fact()
+    fact = src.fact()
     dimensions = star_dimensions(spark, src)
     dimensions["dim_location"] = dimensions["dim_location"].checkpoint()
     dimensions["dim_rate_code"] = dimensions["dim_rate_code"].checkpoint()

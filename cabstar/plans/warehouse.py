@@ -27,6 +27,7 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from cabstar.operators import constraints as C
 from cabstar.operators import dimensions as dims
+from cabstar.operators.access import write_clustered
 from cabstar.operators.trips import GREEN, VALID, YELLOW, classified_trips, valid_trips
 from cabstar.operators.keys import number_rows
 from cabstar.functions.expressions import load_time_literal
@@ -83,8 +85,15 @@ def _write_marker(spark: SparkSession, path: str, row: tuple, schema: StructType
     spark.createDataFrame([row], schema).coalesce(1).write.mode("errorifexists").json(path)
 
 
-def _view_sql(paths: list[str]) -> str:
-    return " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+def _view_sql(paths: list[str], spec: TableSpec | None = None) -> str:
+    columns = ", ".join(f"CAST({c.name} AS {c.dtype}) AS {c.name}" for c in spec.columns) if spec else "*"
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths)
+
+
+def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str]) -> DataFrame:
+    """The rows of a published table; each folder has partition folders of its own, so they are read one by one."""
+    frames = [spark.read.schema(spec.struct).parquet(path).select(*spec.column_names) for path in paths]
+    return reduce(DataFrame.unionByName, frames)
 
 
 # -- staging --------------------------------------------------------------------------
@@ -204,10 +213,16 @@ class StagingArea:
             rows, "source_table string, target_table string, rows_written bigint, elapsed_seconds double"
         )
 
-    def publish(self, namespace: str = STAGING) -> None:
-        """Point ``stg.<table>`` views at the committed loads of this run."""
+    def publish(self, namespace: str = STAGING, empty_others: bool = False) -> None:
+        """Point ``stg.<table>`` views at the committed loads of this run.
+
+        Tables that this run has not loaded keep their rows, unless ``empty_others`` is set or
+        they do not exist yet.
+        """
         for spec in (YELLOW_STAGING, GREEN_STAGING, ZONE_LOOKUP_STAGING):
             paths = self.paths(spec)
+            if not paths and not empty_others and self.spark.catalog.tableExists(f"{namespace}.{spec.name}"):
+                continue
             if not paths:
                 empty = f"{self.folder}/{spec.name}/empty"
                 self.spark.createDataFrame([], spec.struct).write.mode("ignore").parquet(empty)
@@ -256,13 +271,12 @@ def ingest_files(staging: StagingArea, files: dict[str, str | list[str]], parall
         for path in [paths] if isinstance(paths, str) else paths:
             if file_format(path.rstrip("/").rsplit("/", 1)[-1].strip()) is None:
                 raise ValueError(f"unsupported file format for {name}: {path}")
+    # Each file is a source of its own, conformed by its own names and types.
     sources = {}
     for name, paths in files.items():
-        frames = [scan_by_format(staging.spark, p) for p in ([paths] if isinstance(paths, str) else paths)]
-        staged = frames[0]
-        for f in frames[1:]:
-            staged = staged.unionByName(f, allowMissingColumns=False)
-        sources[name] = staged
+        paths = [paths] if isinstance(paths, str) else paths
+        for i, path in enumerate(paths):
+            sources[name if len(paths) == 1 else f"{name}_{i + 1}"] = scan_by_format(staging.spark, path)
     return ingest_sources(staging, sources, parallel)
 
 
@@ -276,6 +290,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._published: tuple | None = None
+        self._version = 0
 
     def ensure_namespaces(self) -> None:
         for ns in (STAGING, WAREHOUSE):
@@ -292,7 +307,9 @@ class Warehouse:
         """
         if self._published is None or refresh:
             rows = _read_markers(self.spark, f"{self.root}/{WAREHOUSE}/_published", MARKER_SCHEMA)
-            self._published = (json.loads(max(rows, key=lambda r: r.version).tables) if rows else None,)
+            newest = max(rows, key=lambda r: int(r.version), default=None)
+            self._version = int(newest.version) if newest else 0
+            self._published = (json.loads(newest.tables) if newest else None,)
         return self._published[0]
 
     def table(self, name: str) -> DataFrame:
@@ -300,7 +317,7 @@ class Warehouse:
         version = self.published()
         if version is None:
             raise LookupError("nothing published yet")
-        return self.spark.read.schema(spec.struct).parquet(*version[name]).select(*spec.column_names)
+        return read_folders(self.spark, spec, version[name])
 
     def attach(self) -> None:
         """(Re)create the ``dwh`` views for the newest published version."""
@@ -310,7 +327,24 @@ class Warehouse:
             return
         # Dimensions first, the fact last.
         for spec in WAREHOUSE_TABLES:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(version[spec.name])}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(version[spec.name], spec)}")
+
+    def publish_table(self, spec: TableSpec, rows: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Write one table, check it, and only then show it in the catalog; returns its rows.
+
+        ``dimensions`` are needed for the fact, whose foreign keys must all have a member.
+        """
+        self.ensure_namespaces()
+        path = self.write_version({spec.name: rows}, run_id())[spec.name]
+        written = read_folders(self.spark, spec, path)
+        tables = {spec.qualified_name: (written, spec)}
+        reports = {"value_rules": C.value_rules_report(self.spark, tables), "keys": C.key_report(self.spark, tables)}
+        orphans = C.orphan_report(self.spark, written, dimensions or {}) if spec is FACT_TRIPS else None
+        problems = C.violations(**reports, orphans=orphans)
+        if problems:
+            raise C.ConstraintViolation(problems)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified_name} AS {_view_sql(path, spec)}")
+        return written
 
     def write_version(self, tables: dict[str, DataFrame], version: str, parallel: int = 4) -> dict[str, list[str]]:
         """Write each given table to a new folder of ``version``; independent writes run concurrently."""
@@ -318,7 +352,11 @@ class Warehouse:
 
         def write(spec: TableSpec) -> tuple[str, str]:
             path = f"{self.root}/{WAREHOUSE}/{spec.name}/{version}"
-            tables[spec.name].select(*spec.column_names).write.mode("errorifexists").parquet(path)
+            rows = tables[spec.name].select(*spec.column_names)
+            if spec is FACT_TRIPS:  # laid out so that filtered reads skip other days
+                write_clustered(rows, path)
+            else:
+                rows.write.mode("errorifexists").parquet(path)
             return spec.name, path
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
@@ -328,7 +366,7 @@ class Warehouse:
         """Run every declared rule over written folders; returns the problems found."""
         tables = {}
         for spec in WAREHOUSE_TABLES:
-            df = self.spark.read.schema(spec.struct).parquet(*folders[spec.name]).select(*spec.column_names)
+            df = read_folders(self.spark, spec, folders[spec.name])
             tables[spec.qualified_name] = (df, spec)
         if extra:
             tables.update(extra)
@@ -354,8 +392,9 @@ class Warehouse:
         folders are not checked again: dimensions only ever gain members, and new rows take
         keys above every existing one, so the earlier rows still pass.
         """
-        version = run_id()
-        written = self.write_version(tables, version)
+        self.published()
+        based_on = self._version
+        written = self.write_version(tables, run_id())
         folders = {name: list((keep or {}).get(name, [])) + written.get(name, []) for name in [t.name for t in WAREHOUSE_TABLES]}
         checked = dict(folders)
         if appended_only:
@@ -365,8 +404,13 @@ class Warehouse:
         problems = self.check(checked, extra_checks)
         if problems:
             raise C.ConstraintViolation(problems)
+        self.published(refresh=True)
+        if self._version != based_on:
+            raise RuntimeError(f"version {self._version} was published while this one, based on version {based_on}, was built")
+        # Versions are counted, not timed; a second writer of the same number fails on the existing folder.
+        version = f"{based_on + 1:012d}"
         _write_marker(self.spark, f"{self.root}/{WAREHOUSE}/_published/{version}", (version, json.dumps(folders)), MARKER_SCHEMA)
-        self._published = (folders,)
+        self._published, self._version = (folders,), based_on + 1
         self.attach()
         return folders
 
@@ -377,7 +421,7 @@ class Warehouse:
         for spec in WAREHOUSE_TABLES:
             if spec.name not in version:
                 continue
-            c = self.spark.read.schema(spec.struct).parquet(*version[spec.name]).select(
+            c = read_folders(self.spark, spec, version[spec.name]).select(
                 F.lit(spec.name).alias("table_name"), F.lit(1).alias("one")
             )
             out = c if out is None else out.unionByName(c)
@@ -408,12 +452,12 @@ def create_tables(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFr
         stage_source(name, raw)[1].schema
     warehouse.ensure_namespaces()
     staging = warehouse.new_staging()
-    staging.publish()
+    staging.publish(empty_others=True)
     empty = {spec.name: warehouse.spark.createDataFrame([], spec.struct) for spec in WAREHOUSE_TABLES}
     version = run_id()
     folders = warehouse.write_version(empty, version)
     for spec in WAREHOUSE_TABLES:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(folders[spec.name])}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(folders[spec.name], spec)}")
     return declared_columns(warehouse.spark)
 
 
@@ -424,7 +468,7 @@ def build_tables(spark: SparkSession, staging: StagingArea, load_time=None) -> d
     lookup = staging.table(ZONE_LOOKUP_STAGING)
     from cabstar.plans.inputs import build_fact
 
-    fact, _ = build_fact(yellow, green, load_time)
+    fact = build_fact(yellow, green, load_time)
     return {
         "dim_date": dims.dim_date(spark),
         "dim_location": dims.dim_location(spark, lookup, [yellow]),
@@ -470,7 +514,9 @@ def refresh(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=None,
     """
     spark = warehouse.spark
     warehouse.ensure_namespaces()
+    warehouse.published(refresh=True)
     staging = warehouse.new_staging()
+    staging.publish(empty_others=True)  # a failed load leaves no rows of an earlier one behind
     ingest_sources(staging, sources)
     staging.publish()
     if keep_rejected:
@@ -491,7 +537,7 @@ def append_month(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=
     fact's final rows.
     """
     spark = warehouse.spark
-    current = warehouse.published()
+    current = warehouse.published(refresh=True)
     if current is None:
         raise LookupError("append_month needs a published warehouse")
     staging = warehouse.new_staging()
@@ -499,7 +545,7 @@ def append_month(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=
     new_yellow = staging.table(YELLOW_STAGING)
     fact_now = warehouse.table("all_taxi_trips")
     top = fact_now.agg(F.max("trip_id")).collect()[0][0] or 0
-    numbered, _ = number_rows([valid_trips(new_yellow, YELLOW)], key="trip_id", start=top + 1)
+    numbered = number_rows([valid_trips(new_yellow, YELLOW)], key="trip_id", start=top + 1)
     at = load_time_literal(load_time)
     new_fact = numbered.select(
         *[at.alias(c) if c in ("created_at", "updated_at") else F.col(c) for c in FACT_TRIPS.column_names]
@@ -511,5 +557,5 @@ def append_month(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=
         keep={name: paths for name, paths in current.items() if name not in ("dim_rate_code", "dim_location")},
         appended_only=True,
     )
-    return spark.read.schema(FACT_TRIPS.struct).parquet(*folders["all_taxi_trips"]).select(*FACT_TRIPS.column_names)
+    return read_folders(spark, FACT_TRIPS, folders["all_taxi_trips"])
 

@@ -8,6 +8,8 @@ case-sensitive and CSV wins, so ``a.csv.parquet`` is text and ``a.CSV`` is rejec
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +63,28 @@ def scan_csv(
     splitting a file across tasks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("inferSchema", infer)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
-        .csv(paths)
     )
+    # The reader takes the first file's header for all, so files are read in sets with equal headers.
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    alike: dict[str, list[str]] = {}
+    for row in firsts.collect():  # one row per file
+        alike.setdefault(row["header"], []).append(unquote(row["file"]))
+    if len(alike) <= 1:
+        return reader.csv(paths)
+    frames = [reader.csv(sorted(files)) for _, files in sorted(alike.items())]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def scan_by_format(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
@@ -82,8 +98,9 @@ def scan_by_format(spark: SparkSession, path: str, infer: bool = False) -> DataF
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of a source as stored (file order for a single-file scan)."""
-    return df.limit(n)
+    """The first ``n`` rows of a scanned Parquet source as stored: by file name, then by place in the file."""
+    order = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    return df.select("*", *order).orderBy("__file", "__row").limit(n).drop("__file", "__row")
 
 
 def route_source_files(manifest: DataFrame) -> DataFrame:

@@ -49,9 +49,7 @@ def append_jdbc(
     trip, and at most ``max_connections`` tasks write at once so the database is not
     flooded by a large cluster.
     """
-    lowered = df.toDF(*[c.lower() for c in df.columns])
-    if lowered.rdd.getNumPartitions() > max_connections:
-        lowered = lowered.coalesce(max_connections)
+    lowered = df.toDF(*[c.lower() for c in df.columns]).coalesce(max_connections)
     (
         lowered.write.mode("append")
         .option("batchsize", batch_rows)

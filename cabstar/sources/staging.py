@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
 from cabstar.functions.expressions import MISSING_TOKENS, nan_to_null, round_half_up_int
 from cabstar.schemas import GREEN_STAGING, YELLOW_STAGING, ZONE_LOOKUP_STAGING, TableSpec
@@ -66,6 +66,19 @@ def _convert(c: Column, source, target: str) -> Column:
     return c.cast(target)
 
 
+def _strict(c: Column, converted: Column, source, column) -> Column:
+    """``converted``, failing where a value was lost: sessions without ANSI casts turn bad values into NULL."""
+    lost = c.isNotNull() & converted.isNull()
+    if isinstance(source, (DoubleType, FloatType)):
+        lost = lost & ~F.isnan(c)
+    elif isinstance(source, StringType) and column.dtype == "double":
+        lost = lost & (F.lower(F.trim(c)) != "nan")
+    if column.dtype == "int":  # such sessions also cut numbers that are too large
+        lost = lost | (F.abs(c.cast("double")) >= 2**31)
+    message = F.concat(F.lit(f"column {column.name}: not a value of type {column.dtype}: "), c.cast("string"))
+    return F.when(lost, F.raise_error(message).cast(column.dtype)).otherwise(converted)
+
+
 def conform(df: DataFrame, spec: TableSpec, source: str = "source") -> DataFrame:
     """Project ``df`` onto ``spec``: match names, cast types, NULL-fill absent columns.
 
@@ -80,7 +93,10 @@ def conform(df: DataFrame, spec: TableSpec, source: str = "source") -> DataFrame
     out = []
     for column in spec.columns:
         if column.name in types:
-            c = _convert(F.col(column.name), types[column.name], column.dtype)
+            c = F.col(column.name)
+            if types[column.name].simpleString() != column.dtype or column.dtype == "double":
+                converted = _convert(c, types[column.name], column.dtype)
+                c = converted if types[column.name].simpleString() == column.dtype else _strict(c, converted, types[column.name], column)
         else:
             c = F.lit(None).cast(column.dtype)
         out.append(c.alias(column.name))
@@ -145,7 +161,3 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]

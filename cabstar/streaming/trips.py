@@ -34,7 +34,8 @@ KEY_STRIDE = 10**12
 def file_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files matching ``pattern``, schema taken from them."""
     schema = spark.read.parquet(pattern).schema
-    reader = spark.readStream.schema(schema)
+    # Files count however old they are beside the newest one; by default a week is the limit.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
@@ -115,7 +116,7 @@ def stream_fact(spark: SparkSession, sources: dict[str, tuple[str, Feed]], root:
         source = f"batch_{batch_id:012d}"
         if source in ledger.committed():
             return
-        numbered, _ = number_rows([batch], key="trip_id", start=(batch_id + 1) * KEY_STRIDE)
+        numbered = number_rows([batch], key="trip_id", start=(batch_id + 1) * KEY_STRIDE)
         at = load_time_literal(_dt.datetime.now())
         rows = numbered.select(
             *[at.alias(c) if c in ("created_at", "updated_at") else F.col(c) for c in FACT_TRIPS.column_names]
@@ -206,9 +207,9 @@ def stream_late_counts(
         latest_pickup = (
             spark.read.parquet(done[earlier[-1]].path).agg(F.max("latest_pickup")).collect()[0][0] if earlier else None
         )
-        hours = batch.withColumn("window_start", F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz")).withColumn(
-            "window_end", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1))
-        )
+        hours = batch.withColumn("w", F.window("pickup_datetime", "1 hour")).select(
+            "*", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")
+        ).drop("w")
         if latest_pickup is None:
             late = F.lit(False)
         else:

@@ -13,7 +13,7 @@ def _plan(df):
 
 
 def test_clustered_round_trip_and_pruning(spark, sf001):
-    fact, _ = TripSources.from_folder(spark, sf001, lookup=False).fact()
+    fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
     path = access.write_clustered(fact, f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact", rows_per_file=500)
     back = access.read_clustered(spark, path, FACT_TRIPS.column_names)
     assert back.columns[:25] == FACT_TRIPS.column_names
@@ -34,7 +34,7 @@ def test_clustered_round_trip_and_pruning(spark, sf001):
 
 
 def test_rows_in_files_are_ordered_by_pickup(spark, sf001):
-    fact, _ = TripSources.from_folder(spark, sf001, lookup=False).fact()
+    fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
     path = access.write_clustered(fact, f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact")
     files = spark.read.parquet(path).select(F.input_file_name().alias("f"), "pickup_datetime")
     for f in [r.f for r in files.select("f").distinct().limit(5).collect()]:

@@ -65,7 +65,7 @@ def test_null_keys_become_unknown_and_codes_round(spark):
 
 def test_identical_rows_get_different_ids(spark):
     df = staged_rows(spark, {}, {}, {})
-    numbered, _ = number_rows([valid_trips(df, YELLOW)])
+    numbered = number_rows([valid_trips(df, YELLOW)])
     ids = sorted(r.trip_id for r in numbered.collect())
     assert ids == [1, 2, 3]
 
@@ -75,20 +75,17 @@ def test_numbering_is_dense_and_yellow_first_under_any_partitioning(spark, sf001
     for parts in (1, 3, 17):
         yellow = src.staged_yellow().repartition(parts)
         green = src.staged_green().repartition(parts)
-        fact, summary = build_fact(yellow, green, "2024-02-01 00:00:00")
+        fact = build_fact(yellow, green, "2024-02-01 00:00:00")
         n = fact.count()
         stats = fact.agg(F.min("trip_id"), F.max("trip_id"), F.countDistinct("trip_id")).first()
         assert tuple(stats) == (1, n, n)
-        s = {r.taxi_type_id: r for r in summary.collect()}
-        assert s[1].first_trip_id == 1 and s[1].last_trip_id == s[1].trips
-        assert s[2].first_trip_id == s[1].trips + 1 and s[2].last_trip_id == n
         top_yellow = fact.where("taxi_type_id = 1").agg(F.max("trip_id")).first()[0]
         low_green = fact.where("taxi_type_id = 2").agg(F.min("trip_id")).first()[0]
         assert top_yellow < low_green
 
 
 def test_fact_columns_and_load_time(spark, sf001):
-    fact, _ = TripSources.from_folder(spark, sf001, lookup=False).fact()
+    fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
     assert fact.columns == FACT_TRIPS.column_names
     stamps = fact.select("created_at", "updated_at").distinct().collect()
     assert len(stamps) == 1 and stamps[0].created_at == stamps[0].updated_at
@@ -104,7 +101,7 @@ def test_fact_plus_rejected_equals_staged(spark, sf001):
 
 
 def test_fact_plan_has_no_python_and_no_single_partition_window(spark, sf001):
-    fact, _ = TripSources.from_folder(spark, sf001, lookup=False).fact()
+    fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
@@ -135,7 +132,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
 
 def test_numbering_survives_a_change_of_cluster_parallelism(spark, sf001):
     src = TripSources.from_folder(spark, sf001, lookup=False)
-    fact, _ = build_fact(src.staged_yellow(), src.staged_green(), "2024-02-01 00:00:00")
+    fact = build_fact(src.staged_yellow(), src.staged_green(), "2024-02-01 00:00:00")
     # Executors joining or leaving change the default parallelism Spark sizes file splits by.
     spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
     try:
@@ -144,3 +141,15 @@ def test_numbering_survives_a_change_of_cluster_parallelism(spark, sf001):
         assert tuple(stats) == (1, n, n)
     finally:
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_ids_do_not_depend_on_file_splits(spark, sf001):
+    fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
+    n = fact.count()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        ids = sorted(r.trip_id for r in fact.select("trip_id").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert n > 0 and ids == list(range(1, n + 1))
