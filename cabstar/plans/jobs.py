@@ -64,6 +64,16 @@ def stage_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return _stage(spark, folder, (LOOKUP_SOURCE,), ZONE_LOOKUP_STAGING)
 
 
+def load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed trip files to staging, each by its own header; one report row per file."""
+    wh = new_warehouse(spark, "landed_files")
+    wh.ensure_namespaces()
+    staging = wh.new_staging()
+    report = W.load_landed(staging, read_table(spark, folder, "landed_files"))
+    staging.publish()
+    return report
+
+
 def ingest_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """One metrics row per staging load: rows counted during the write and wall time."""
     wh = new_warehouse(spark, "ingest")

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstar.functions.expressions import calendar_date, minutes_between, money_sum
+from cabstar.functions.expressions import calendar_date, minutes_between, money_sum, ntz_literal
 from cabstar.operators import dimensions as dims
 from cabstar.operators.trips import GREEN, valid_trips
 from cabstar.plans.inputs import TripSources
@@ -396,6 +396,77 @@ def green_trip_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     return green_trip_type_report(valid_trips(src.staged_green(), GREEN))
 
 
+# -- subtotals ------------------------------------------------------------------------
+
+CUBE_ATTRIBUTES = ("pickup_month", "taxi_type_name", "pickup_borough", "payment_type_name")
+
+
+def revenue_cube_report(trips: DataFrame, taxi_types: DataFrame, locations: DataFrame, payment_types: DataFrame) -> DataFrame:
+    month = F.trunc(calendar_date("pickup_datetime"), "month").alias("pickup_month")
+    per_code = trips.groupBy(month, "taxi_type_id", "pickup_location_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue"), money_sum("tip_amount").alias("tips")
+    )
+    pt = payment_types.select(F.col("payment_type_id").alias("payment_type"), F.col("payment_type").alias("payment_type_name"))
+    named = (
+        per_code.join(F.broadcast(taxi_types), "taxi_type_id", "left")
+        .join(_attrs(locations, "pickup", "borough"), "pickup_location_id", "left")
+        .join(F.broadcast(pt), "payment_type", "left")
+    )
+    # A subtotal's missing attributes and a real NULL look alike; grouping() tells them apart.
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_ATTRIBUTES])
+    cube = named.cube(*CUBE_ATTRIBUTES).agg(
+        grouped_by.alias("grouped_by"),
+        F.sum("trips").cast("bigint").alias("trips"),
+        *[F.coalesce(_revenue_sum(c), F.lit(0)).cast("decimal(18,2)").alias(c) for c in ("revenue", "tips")],
+    )
+    # Without any trip the grand total would still be a row.
+    return cube.where(F.col("trips") > 0).select("grouped_by", *CUBE_ATTRIBUTES, "trips", "revenue", "tips")
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and tips with subtotals for every combination of month, taxi type, pickup borough and payment type."""
+    src = TripSources.from_folder(spark, folder)
+    return revenue_cube_report(src.trip_rows(), dims.dim_taxi_type(spark), src.location_members(), dims.dim_payment_type(spark))
+
+
+# -- trips under way ------------------------------------------------------------------
+
+MARK_MINUTES = 15
+
+
+def under_way_report(trips: DataFrame, minutes: int = MARK_MINUTES) -> DataFrame:
+    """Trips under way at each mark of ``minutes`` minutes, counted by their starts and ends.
+
+    A trip adds one at its first mark and takes it off at the first mark that it no longer reaches. The running sum over
+    these changes is the number under way, and it holds until the next change. So a trip costs two rows, however long it
+    lasts, and the running sum sees one row for each mark with a change, however many trips there are.
+    """
+    epoch, step = ntz_literal("1970-01-01 00:00:00"), F.lit(minutes * 60_000_000)
+
+    def next_mark(c: str) -> F.Column:
+        at = F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+        return ((at + F.pmod(-at, step)) / step).cast("bigint")  # a whole number
+
+    first, end = next_mark("pickup_datetime"), next_mark("dropoff_datetime")
+    changes = (
+        trips.select("taxi_type_id", first.alias("first"), end.alias("end"))
+        .where("first < end")
+        .select("taxi_type_id", F.explode(F.create_map("first", F.lit(1), "end", F.lit(-1))).alias("mark", "change"))
+        .groupBy("taxi_type_id", "mark")
+        .agg(F.sum("change").alias("change"))
+    )
+    w = Window.partitionBy("taxi_type_id").orderBy("mark")
+    spans = changes.select("taxi_type_id", "mark", F.sum("change").over(w).alias("trips"), F.lead("mark").over(w).alias("until")).where("trips > 0")
+    marks = spans.select("taxi_type_id", F.explode(F.sequence("mark", F.col("until") - 1)).alias("mark"), "trips")
+    return marks.select(F.timestamp_add("MINUTE", F.col("mark") * minutes, epoch).alias("marked_at"), "taxi_type_id", "trips")
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips are under way at each quarter of an hour, per taxi type."""
+    src = TripSources.from_folder(spark, folder, lookup=False)
+    return under_way_report(src.trip_rows())
+
+
 # -- distributions --------------------------------------------------------------------
 
 

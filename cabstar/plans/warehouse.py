@@ -52,6 +52,7 @@ from cabstar.schemas import (
     TableSpec,
 )
 from cabstar.session import run_id
+from cabstar.sources import landed
 from cabstar.sources.staging import is_text_source, stage_file_rows, stage_zone_lookup
 
 LOAD_SCHEMA = StructType(
@@ -171,6 +172,13 @@ class StagingArea:
             if self._committed is not None:
                 self._committed.setdefault(record.source_table, record)
 
+    def commit_together(self, records: list[LoadRecord]) -> None:
+        """Commit several loads with one marker file, so that all of them count or none."""
+        rows = [tuple(getattr(r, name) for name in LOAD_SCHEMA.fieldNames()) for r in records]
+        path = f"{self.ledger}/{records[0].source_table}/{records[0].attempt}"
+        self.spark.createDataFrame(rows, LOAD_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+        self.committed(refresh=True)
+
     def load_all(self, loads: list[tuple[str, TableSpec, DataFrame]], parallel: int = 4) -> list[LoadRecord]:
         """Load independent sources concurrently (one Spark job each); skips committed ones."""
         done = self.committed()
@@ -280,6 +288,32 @@ def ingest_files(staging: StagingArea, files: dict[str, str | list[str]], parall
     return ingest_sources(staging, sources, parallel)
 
 
+LANDED = "landed_files"
+
+
+def load_landed(staging: StagingArea, files: DataFrame) -> DataFrame:
+    """Append the rows of landed trip files to staging; returns the report on every file loaded so far.
+
+    Files that an earlier call has reported on are passed over, whether loaded or rejected. The rows of both feeds and the
+    report are committed together, so a stop at any point leaves no file half loaded. One caller may load at a time.
+    """
+    spark = staging.spark
+
+    def reports() -> list[str]:
+        return sorted(r.path for r in staging.committed().values() if r.target_table == LANDED)
+
+    earlier = reports()
+    if earlier:
+        files = files.join(spark.read.parquet(*earlier).select("file_id"), "file_id", "left_anti")
+    batch = f"{LANDED}_{len(earlier) + 1:06d}"
+    parsed = spark.read.parquet(staging.write_frame(batch, "parsed_files", landed.parse_files(files)).path)
+    loads = [
+        staging.write_frame(f"{batch}_{spec.name}", spec.qualified_name, landed.accepted_rows(parsed, spec), spec.name) for spec in landed.TARGETS
+    ]
+    staging.commit_together([staging.write_frame(batch, LANDED, landed.file_report(parsed)), *loads])
+    return spark.read.parquet(*reports())
+
+
 # -- warehouse ------------------------------------------------------------------------
 
 
