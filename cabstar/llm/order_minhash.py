@@ -5,8 +5,9 @@ pieces of the text at once: the runs of ``RUN_WORDS`` words with the least hashe
 its occurrence so that repeats count, put back into the order in which they stand in the text, and hashed together. Two texts agree in a
 component only if they share these pieces in the same order, which makes agreement follow edit distance.
 
-Everything is column functions. One hash first picks a text's ``SAMPLE`` least pieces, which are the same ones in texts
-that share them; the components' own hash functions, each an exclusive-or with a random number, choose among these.
+Everything is column functions. A component's own hash function is an exclusive-or of a piece's hash with the component's key, and
+its least pieces are the least of the whole text. The keys differ in their first bits. Pieces that begin like a key are always less
+than all others under it, so in the sorted pieces of a long text they are found without comparing every piece with every key.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RUN_WORDS = 3
-SAMPLE = 32
-COMPONENTS = 32
+#: The first ``KEY_BITS`` bits of the components' keys take every value once.
+KEY_BITS = 5
+COMPONENTS = 1 << KEY_BITS
 PIECES = 2
 #: A hash and a position share a BIGINT: the position has the lower bits.
 PLACE_BITS = 24
 _PLACE = (1 << PLACE_BITS) - 1
 _random = random.Random(20240131)
-_MASKS = [_random.getrandbits(63 - PLACE_BITS) << PLACE_BITS for _ in range(COMPONENTS)]
+#: The least value that begins with each setting of the first bits, in order.
+_BORDERS = [i << (64 - KEY_BITS) for i in range(-COMPONENTS // 2, COMPONENTS // 2)]
+#: The keys in the same order. The first bit is turned, so that values that begin like the key become the least signed ones.
+_KEYS = [(b | _random.getrandbits(64 - KEY_BITS - PLACE_BITS) << PLACE_BITS) ^ -(1 << 63) for b in _BORDERS]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,34 +66,46 @@ def _numbered(repeats: Column) -> Column:
     )
 
 
-def _least(pieces: Column) -> Column:
-    """The ``SAMPLE`` least of sorted placed hashes, after repeats have got hashes of their own."""
-
-    def merged(repeats: Column) -> Column:
-        firsts = F.slice(F.array_except(pieces, repeats), 1, SAMPLE)
-        return F.slice(F.sort_array(F.concat(firsts, _numbered(repeats))), 1, SAMPLE)
-
+def _distinct(pieces: Column) -> Column:
+    """Sorted placed hashes, after repeats have got hashes of their own."""
     # Neighbours with equal hashes differ in the place only, that is, in the lower bits.
     repeats = F.filter(pieces, lambda p, i: p.bitwiseXOR(F.get(pieces, i - 1)).between(0, _PLACE))
-    return _let(repeats, lambda r: F.when(F.size(r) > 0, merged(r)).otherwise(F.slice(pieces, 1, SAMPLE)))
+    return _let(repeats, lambda r: F.when(F.size(r) > 0, F.concat(F.array_except(pieces, r), _numbered(r))).otherwise(pieces))
 
 
-def _sample(words: Column) -> Column:
-    """The placed hashes of the least occurrence-numbered runs of words."""
+def _pieces(words: Column) -> Column:
+    """The placed hashes of all occurrence-numbered runs of words."""
 
     def placed(w: Column, i: Column) -> Column:
         return _placed(F.xxhash64(w, *(F.get(words, i + k) for k in range(1, RUN_WORDS))), i.bitwiseAND(F.lit(_PLACE)))
 
-    return _let(F.sort_array(F.transform(words, placed)), _least)
+    return _let(F.sort_array(F.transform(words, placed)), _distinct)
 
 
-def _component(sample: Column, mask: Column) -> Column:
+def _component(pieces: Column, key: Column) -> Column:
     """The least pieces under one hash function, in text order, hashed together."""
-    least = F.slice(F.sort_array(F.transform(sample, lambda p: p.bitwiseXOR(mask))), 1, PIECES)
+    least = F.slice(F.sort_array(F.transform(pieces, lambda p: p.bitwiseXOR(key))), 1, PIECES)
     turned = F.transform(least, lambda p: F.shiftleft(p, 64 - PLACE_BITS).bitwiseOR(F.shiftrightunsigned(p, PLACE_BITS)))
     return F.hash(F.transform(F.sort_array(turned), lambda p: p.bitwiseAND(F.lit((1 << (64 - PLACE_BITS)) - 1))))
 
 
+def _components(pieces: Column) -> Column:
+    """All components of a text. One looks through the pieces that begin like its key, or through all if these are too few."""
+    borders = F.array(*(F.lit(b).cast("long") for b in _BORDERS))
+    keys = F.array(*(F.lit(k).cast("long") for k in _KEYS))
+
+    def among(bordered: Column) -> Column:
+        places = F.concat(F.transform(borders, lambda b: F.array_position(bordered, b).cast("int")), F.array(F.size(bordered) + 1))
+
+        def component(at: Column, key: Column, i: Column) -> Column:
+            alike = F.slice(bordered, F.get(at, i) + 1, F.get(at, i + 1) - F.get(at, i) - 1)
+            return _let(alike, lambda a: _component(F.when(F.size(a) >= PIECES, a).otherwise(pieces), key))
+
+        return _let(places, lambda at: F.transform(keys, lambda key, i: component(at, key, i)))
+
+    return _let(F.sort_array(F.concat(pieces, borders)), among)
+
+
 def order_minhash(text: Column) -> Column:
     """The fingerprint of a text as an array of ``COMPONENTS`` integers.
 
@@ -96,9 +113,8 @@ def order_minhash(text: Column) -> Column:
     A text of fewer words than a run has one shorter piece.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    masks = F.array(*(F.lit(m).cast("long") for m in _MASKS))
     words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-    return _let(words, lambda w: _let(_sample(w), lambda s: F.transform(masks, lambda m: _component(s, m))))
+    return _let(words, lambda w: _let(_pieces(w), _components))
 
 
 def as_text(fingerprint: Column) -> Column:

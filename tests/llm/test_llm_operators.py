@@ -130,6 +130,19 @@ def test_order_minhash(spark):
     assert near[0] == near[3] == near[4] == 1 and near[2] < 0.3 < 0.6 < near[1] < 1
 
 
+def test_order_minhash_looks_at_all_pieces(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(40):
+        base = [str(rng.random()) for _ in range(1000)]
+        rows.append((" ".join(base), " ".join([*base[:750], *(str(rng.random()) for _ in range(250))])))
+    frame = spark.createDataFrame(rows, "a string, b string").select(order_minhash(F.col("a")).alias("a"), order_minhash(F.col("b")).alias("b"))
+    found = frame.select("a", likeness(F.col("a"), F.col("b")).alias("near")).collect()
+    assert np.mean([len(set(r.a)) for r in found]) > 31
+    near = np.array([r.near for r in found])
+    assert abs(near.mean() - 0.6) < 0.05 and near.std() < 0.1 and near.min() > 0.3
+
+
 def test_personal_data(spark, empty):
     # Addresses, numbers and keys are made up for the test.
     text = "é mail a@b.c_x@y.z ip 1.2.3.4.5.6.7.8 999.1.1.1 card 4111 1111 1111 1111, 4111111111111112 tel +49 (30) 1234-567 +1 2 password=a1b2c3d4e5f6a7b8"
