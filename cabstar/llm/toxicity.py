@@ -96,21 +96,13 @@ class ToxicityModel:
     slope: float = 1.0
 
     def word_scores(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the scored words of a text. The k-th occurrence of one counts a k-th part."""
+        """Positions and scores of the scored words of a text. Every occurrence counts in full, wherever it stands."""
         if not len(self.beginnings) or not len(features):
             return np.empty(0, np.int64), np.empty(0)
         place = np.minimum(np.searchsorted(self.beginnings, features), len(self.beginnings) - 1)
         each = np.where(self.beginnings[place] == features, self.scores[place], 0.0)
         positions = np.flatnonzero(each.any(axis=1))
-        each = each[positions]
-        best = each.argmax(axis=1)
-        rows = np.arange(len(positions))
-        keys, scores = features[positions, best], each[rows, best]
-        order = np.argsort(keys, kind="stable")
-        new = np.concatenate(([True], keys[order][1:] != keys[order][:-1])) if len(order) else np.empty(0, bool)
-        times = np.empty(len(order))
-        times[order] = rows - np.maximum.accumulate(np.where(new, rows, 0)) + 1
-        return positions, scores / times - DRIFT
+        return positions, each[positions].max(axis=1) - DRIFT
 
     def surprise(self, total: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of the chance that a clean text of so many words holds a passage of that sum."""

@@ -228,6 +228,16 @@ def test_toxicity(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)).count() == 0
 
 
+def test_repeated_toxic_passages_are_all_found(spark):
+    # Made-up words stand for toxic ones.
+    beginnings = np.sort(toxicity.word_features(pa.array(["grumblefoo snarlbar"]))[0][:, -1])
+    model = toxicity.ToxicityModel(beginnings, np.array([5.0, 5.0]))
+    passage, filler = "grumblefoo snarlbar grumblefoo snarlbar", " plain words" * 200 + " "
+    text = filler.join([passage] * 4)
+    found = toxicity.score_toxicity(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first().passages
+    assert [text[p.start : p.end] for p in found] == [passage] * 4 and {p.total for p in found} == {16.0}
+
+
 def test_segments_are_the_maximal_ones():
     found = toxicity.segments(np.array([0, 1, 5, 30]), np.array([3.0, 2.0, 4.0, 1.0]), drift=1.0)
     assert found == [(0, 5, 6.0), (30, 30, 1.0)]
