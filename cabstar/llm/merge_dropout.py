@@ -2,8 +2,9 @@
 
 Byte-pair encoding joins neighbouring pieces, best pair first. With dropout each candidate merge is skipped with a given
 probability, so the same word is cut in different ways, which makes models robust; the text can always be put together
-again. Whether a merge is skipped is decided by a hash of the seed, the piece of text and the merge's place in it, so runs
-agree and no random state is carried along.
+again. Whether a merge is skipped is decided by a hash of the seed, the document, the word and its place, and the merge's place in
+the word, so runs agree, no random state is carried along, and every occurrence of a word is cut anew. Only occurrences in which no
+merge is skipped share a stored result.
 
 Words do not influence each other, because no piece of the vocabulary goes on after a word's end. All distinct words of a batch are
 worked off together: each has its agenda of candidate merges, and every step carries out the best of each.
@@ -15,7 +16,7 @@ decoding gives back every text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,9 @@ from cabstar.llm.wordhash import hash_spans, mixed, slices, text_bytes
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 DROPOUT = 0.1
-#: Ways in which a word is cut at most under one seed; which one is used depends on the document and place.
-VARIANTS = 4
 _NONE = np.int64(1) << 62
+#: Merges are marked by hashes that fit an INT.
+_MARK = np.uint64(0x7FFFFFFF)
 
 
 class PieceModel:
@@ -76,26 +77,38 @@ class PieceModel:
         return np.where((left >= 0) & (right >= 0) & (self.pairs[place] == pair), self.joined[place], -1)
 
 
-def segment(model: PieceModel, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all words on end, and the number of ids of each. ``keys`` seeds the dropout of each word."""
+def _limit(dropout: float) -> np.uint64:
+    return np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+
+
+def segment(
+    model: PieceModel, words: list[str], keys: np.ndarray, dropout: float, met: list[tuple[np.ndarray, np.ndarray]] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all words on end, and the number of ids of each. ``keys`` seeds the dropout of each word.
+
+    ``met`` takes up every candidate merge that dropout could have skipped: the numbers of the words, and the merges' marks.
+    """
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
     sizes = np.array([len(w) for w in words])
     place = np.minimum(np.searchsorted(model.characters, points), len(model.characters) - 1)
     ids = np.where(model.characters[place] == points, model.character_ids[place], -1 - points)
     word = np.repeat(np.arange(len(words)), sizes)
     starts = np.arange(len(points)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+    limit = _limit(dropout)
 
     def agenda(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For pieces at these places: the merge with the next piece, and its rank, or none."""
         beyond = at + 1 >= len(ids)
         after = np.where(beyond, at, at + 1)
         new = model.merge(ids[at], np.where(beyond | (word[after] != word[at]), -1, ids[after]))
-        if dropout > 0:
+        if dropout > 0 or met is not None:
             end = np.where(after + 1 < len(ids), after + 1, after)
             stop = np.where((after + 1 < len(ids)) & (word[end] == word[at]), starts[end], -1)
-            merge_key = keys[word[at]] ^ mixed((starts[at] << 42 | starts[after] << 21 | (stop & 0x1FFFFF)).astype(np.uint64))
-            new = np.where(mixed(merge_key) < limit, -1, new)
+            marks = mixed((starts[at] << 42 | starts[after] << 21 | (stop & 0x1FFFFF)).astype(np.uint64)) & _MARK
+            if met is not None:
+                met.append((word[at][new >= 0], marks[new >= 0]))
+            if dropout > 0:
+                new = np.where(mixed(keys[word[at]] ^ marks) < limit, -1, new)
         return new, np.where(new >= 0, model.ranks[new], _NONE)
 
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -138,15 +151,41 @@ class DropoutCodec:
     def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> None:
         self.model, self.dropout = PieceModel(model), dropout
         self._seed = mixed(np.array([seed], np.uint64))[0]
-        self._cache = SpanCache(self._encode_words)
+        self._whole = SpanCache(lambda *spans: self._each(spans, lambda words, keys: segment(self.model, words, keys, 0.0)))
+        self._merges = SpanCache(lambda *spans: self._each(spans, self._met))
 
-    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _each(self, spans: tuple[np.ndarray, ...], use: Callable[[list[str], np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The results of ``use`` for spans (data, starts, ends, keys), worked off in parts."""
+        data, starts, ends, keys = spans
         whole, parts = data.tobytes(), []
         for at in range(0, len(starts), 50_000):
-            spans = zip(starts[at : at + 50_000].tolist(), ends[at : at + 50_000].tolist(), strict=True)
-            parts.append(segment(self.model, [whole[a:b].decode() for a, b in spans], keys[at : at + 50_000], self.dropout))
+            places = zip(starts[at : at + 50_000].tolist(), ends[at : at + 50_000].tolist(), strict=True)
+            parts.append(use([whole[a:b].decode() for a, b in places], keys[at : at + 50_000]))
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
+    def _met(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The marks of all merges that come up while words are cut without dropout, and how many each word has."""
+        met: list[tuple[np.ndarray, np.ndarray]] = []
+        segment(self.model, words, keys, 0.0, met)
+        word, marks = (np.concatenate(x) for x in zip(*met, strict=True))
+        return marks[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def _dropped(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words on end, and the number of each. ``keys`` stand for the words, ``own`` for the single occurrences."""
+        ids, counts = self._whole(data, starts, ends, keys)
+        marks, merges = self._merges(data, starts, ends, keys)
+        word = np.repeat(np.arange(len(starts)), merges)
+        skipped = mixed(own[word] ^ marks.astype(np.uint64)) < _limit(self.dropout)
+        anew = np.flatnonzero(np.bincount(word[skipped], minlength=len(starts)))
+        if not len(anew):
+            return ids, counts
+        spans = (data, starts[anew], ends[anew], own[anew])
+        new_ids, new_counts = self._each(spans, lambda words, part: segment(self.model, words, part, self.dropout))
+        begins = np.cumsum(counts) - counts
+        begins[anew] = len(ids) + np.cumsum(new_counts) - new_counts
+        counts[anew] = new_counts
+        return gathered(np.concatenate((ids, new_ids.astype(np.int32))), begins, counts), counts
+
     def encode(self, texts: pa.Array, doc_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and the n + 1 offsets of the texts in them. An empty text has none."""
         data, offsets = text_bytes(texts)
@@ -164,9 +203,10 @@ class DropoutCodec:
         first = np.searchsorted(starts, offsets)
         if self.dropout > 0:
             place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
-            variant = mixed(np.repeat(doc_keys, np.diff(first)) + place.astype(np.uint64)) & np.uint64(VARIANTS - 1)
-            keys = mixed(keys + variant)
-        ids, counts = self._cache(data, starts, ends, keys)
+            own = mixed(keys + mixed(np.repeat(doc_keys, np.diff(first)) + place.astype(np.uint64)))
+            ids, counts = self._dropped(data, starts, ends, keys, own)
+        else:
+            ids, counts = self._whole(data, starts, ends, keys)
         return ids, np.concatenate(([0], np.cumsum(counts)))[first]
 
     def decode(self, ids: np.ndarray) -> bytes:

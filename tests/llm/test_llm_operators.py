@@ -187,6 +187,20 @@ def test_merge_dropout(documents, texts):
     assert {r.doc_id: r.text for r in merge_dropout.decode_documents(encoded, model).collect()} == {3 * i: t or "" for i, t in enumerate(texts)}
 
 
+def test_every_occurrence_is_cut_anew():
+    model = merge_dropout.model_file()
+    codec = merge_dropout.DropoutCodec(model, dropout=0.1)
+    word, n = " wonderful", 3000
+    ids, _ = codec.encode(pa.array([(word * n)[1:]]), np.array([7], np.uint64))
+    ends = np.cumsum(codec.model.content_lengths[ids])
+    cuts = [tuple(x) for x in np.split(ids, np.searchsorted(ends, len(word) * np.arange(1, n), side="right"))]
+    assert len(cuts) == n and len(set(cuts)) > 10
+    # Stored results and direct cutting agree on how often a word stays whole.
+    keys = np.random.default_rng(1).integers(0, 2**63, n).astype(np.uint64)
+    _, counts = merge_dropout.segment(codec.model, [word] * n, keys, 0.1)
+    assert abs(np.mean(counts == 1) - np.mean([len(c) == 1 for c in cuts])) < 0.05
+
+
 def test_mixing(documents, empty):
     assert shared_targets({"a": 100, "b": 10, None: 100}, (5, 2, 1), 1.0, 2.0) == pytest.approx({"b": 20, "a": 190 * 5 / 6, None: 190 / 6})
     chosen, own, targets = choose_copies(sized(documents, F.array("source")))
