@@ -33,11 +33,18 @@ class SpanCache:
         self._keys = np.zeros(SLOTS, np.uint64)
         self._starts = np.zeros(SLOTS, np.int64)
         self._lengths = np.full(SLOTS, -1, np.int32)
-        self._ids = np.empty(0, np.int32)
+        self._ids, self._used = np.empty(1 << 20, np.int32), 0
+
+    def _keep(self, ids: np.ndarray) -> None:
+        used = self._used + len(ids)
+        if used > len(self._ids):
+            self._ids = np.concatenate((self._ids[: self._used], np.empty(max(used, self._used), np.int32)))
+        self._ids[self._used : used] = ids
+        self._used = used
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans on end, and the number of ids of each; equal ``keys`` mean equal ids."""
-        if len(self._ids) > MOST_IDS:
+        if self._used > MOST_IDS:
             self._clear()
         slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
         lengths, places = self._lengths[slot].astype(np.int64), self._starts[slot]
@@ -46,8 +53,8 @@ class SpanCache:
             distinct, first, back = np.unique(keys[new], return_index=True, return_inverse=True)
             sample = new[first]
             ids, counts = self._encode(data, starts[sample], ends[sample], distinct)
-            begins = len(self._ids) + np.cumsum(counts) - counts
-            self._ids = np.concatenate((self._ids, ids.astype(np.int32)))
+            begins = self._used + np.cumsum(counts) - counts
+            self._keep(ids)
             lengths[new], places[new] = counts[back], begins[back]
             at = slot[sample]
             self._keys[at], self._starts[at], self._lengths[at] = distinct, begins, counts

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from cabstar.llm import merge_dropout, near_duplicates, personal_data, pivot_sea
 from cabstar.llm.automaton import SuffixAutomaton
 from cabstar.llm.components import connected_components
 from cabstar.llm.mixing import choose_copies, mixed_documents, shared_targets, sized
+from cabstar.llm.wordhash import hash_spans, mixed
 from cabstar.llm.order_minhash import likeness, order_minhash
 from pyspark.sql import functions as F
 
@@ -195,10 +197,40 @@ def test_every_occurrence_is_cut_anew():
     ends = np.cumsum(codec.model.content_lengths[ids])
     cuts = [tuple(x) for x in np.split(ids, np.searchsorted(ends, len(word) * np.arange(1, n), side="right"))]
     assert len(cuts) == n and len(set(cuts)) > 10
-    # Stored results and direct cutting agree on how often a word stays whole.
-    keys = np.random.default_rng(1).integers(0, 2**63, n).astype(np.uint64)
-    _, counts = merge_dropout.segment(codec.model, [word] * n, keys, 0.1)
-    assert abs(np.mean(counts == 1) - np.mean([len(c) == 1 for c in cuts])) < 0.05
+    # The occurrences, cut without any stored result, give the same ids.
+    own = np.array([7], np.uint64)
+    data = (word * n).encode()
+    keys = hash_spans(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)])) + codec._seed
+    own = mixed(keys + mixed(own + np.arange(n, dtype=np.uint64)))
+    assert np.concatenate([merge_dropout.segment_long(codec.model, word.encode(), int(key), 0.1) for key in own]).tolist() == ids.tolist()
+    assert codec.decode(ids) == data[1:]
+
+
+def test_cuts_do_not_depend_on_how_words_are_worked_off():
+    rng = random.Random(8)
+    model = merge_dropout.PieceModel(merge_dropout.model_file())
+    text = [(" " + "".join(rng.choice("abcdefghinou\u6f22\u00e9\U0001f642") for _ in range(rng.randrange(0, 40)))).encode() for _ in range(300)]
+    keys = np.array([rng.randrange(1 << 63) for _ in text], np.uint64)
+    limit = np.uint64(int(0.2 * 2**64))
+    cuts = merge_dropout.segment(model, np.frombuffer(b"".join(text), np.uint8), np.array([len(w) for w in text]), lambda w, m: mixed(keys[w] ^ m) < limit)
+    parts = np.split(cuts.ids, np.cumsum(cuts.counts)[:-1])
+    assert [p.tolist() for p in parts] == [merge_dropout.segment_long(model, w, int(k), 0.2).tolist() for w, k in zip(text, keys, strict=True)]
+
+
+def test_copies_of_a_document_are_cut_differently(spark):
+    assert merge_dropout.copy_numbers(np.array([5, 5, 6, 5, 7, 7, 7]), 2).tolist() == [2, 3, 0, 0, 0, 1, 2]
+    text = "wonderful things happen to patient travellers " * 20
+    rows = spark.createDataFrame([(1, text)] * 3 + [(2, text)], "doc_id long, text string").coalesce(1)
+    found = merge_dropout.encode_documents(rows, merge_dropout.model_file()).collect()
+    assert len({tuple(r.token_ids) for r in found}) == 4 and all(r.lossless for r in found)
+
+
+def test_a_text_without_spaces_takes_seconds():
+    codec = merge_dropout.DropoutCodec(merge_dropout.model_file(), dropout=0.1)
+    text = "abcdefgh\u6f22" * 22_000
+    started = time.process_time()
+    ids, _ = codec.encode(pa.array([text]), np.array([1], np.uint64))
+    assert codec.decode(ids).decode() == text and time.process_time() - started < 20
 
 
 def test_mixing(documents, empty):
