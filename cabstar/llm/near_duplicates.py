@@ -29,17 +29,21 @@ from cabstar.llm.stored import sieved, stored, table
 from cabstar.llm.wordhash import LOWER, mixed, shingle_sets, slices, word_hashes
 
 SHINGLE_WORDS = 5
-BANDS = 24
-ROWS = 5
+#: Hash functions whose minima make up a signature.
+HASHES = 120
+#: Two texts at the threshold share a band with at least this chance.
+RECALL = 0.999
 #: A signature that agrees this much less than the threshold is taken to prove a pair unlike: five
-#: standard deviations of the estimate from BANDS * ROWS minima at a similarity of 0.85.
+#: standard deviations of the estimate from HASHES minima at a similarity of 0.85.
 SIGNATURE_SLACK = 0.16
 #: Shingles that one part of a loose group may hold (eight bytes each).
-PART_SHINGLES = 4_000_000
+PART_SHINGLES = 1_000_000
+#: Bytes of text that are sketched at a time.
+SLICE = 2 << 20
 
 _random = np.random.default_rng(20240131)
-_FACTORS = (_random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1))[:, None]
-_SHIFTS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)[:, None]
+_FACTORS = (_random.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1))[:, None]
+_SHIFTS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint32)[:, None]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -53,27 +57,38 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = np.arange(BANDS, dtype=np.uint64) << np.uint64(56)
-    for batch in batches:
-        for part in slices(batch, "text"):
-            words, first = word_hashes(part.column("text"), LOWER)
-            sizes, keys, bands = [], [], []
-            for found in shingle_sets(words, first, SHINGLE_WORDS):
-                sizes.append(len(found))
-                keys.append(mixed(np.array([found.sum() + np.uint64(len(found))], np.uint64))[0].astype(np.int64) if len(found) else None)
-                if len(found):
-                    rows = signature(found).reshape(BANDS, ROWS).astype(np.uint64)
-                    key = salt.copy()
-                    for column in rows.T:
-                        key = mixed(key + column)
-                    bands.append(key.astype(np.int64))
-                else:
-                    bands.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "bands"],
-            )
+def band_rows(percent: int) -> int:
+    """Minima in a band: as many as can be, so that few strangers share one, while texts at the threshold still do."""
+    for rows in range(5, 1, -1):
+        if 1 - (1 - (percent / 100) ** rows) ** (HASHES // rows) >= RECALL:
+            return rows
+    return 1
+
+
+def _sketches(rows: int):
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_bands = HASHES // rows
+        salt = np.arange(n_bands, dtype=np.uint64) << np.uint64(56)
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                words, first = word_hashes(part.column("text"), LOWER)
+                sizes, keys, bands = [], [], []
+                for found in shingle_sets(words, first, SHINGLE_WORDS):
+                    sizes.append(len(found))
+                    keys.append(mixed(np.array([found.sum() + np.uint64(len(found))], np.uint64))[0].astype(np.int64) if len(found) else None)
+                    if len(found):
+                        key = salt.copy()
+                        for column in signature(found)[: n_bands * rows].reshape(n_bands, rows).astype(np.uint64).T:
+                            key = mixed(key + column)
+                        bands.append(key.astype(np.int64))
+                    else:
+                        bands.append(None)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_key", "bands"],
+                )
+
+    return sketches
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -139,7 +154,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, part_shingles
     """
     sketches = stored(
         documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-            _sketches, "doc_id long, n_shingles long, set_key long, bands array<long>"
+            _sketches(band_rows(percent)), "doc_id long, n_shingles long, set_key long, bands array<long>"
         ),
         "near_duplicates",
     )

@@ -30,12 +30,17 @@ SAMPLE_ROWS = 20_000
 SIGNIFICANCE = 0.01
 #: A text with at least this score is called toxic.
 TOXIC_FROM = 0.7
-#: A word is a run of letters: a to z and every byte of a letter outside ASCII.
+#: A word is a run of letters: a to z and every byte of a letter outside ASCII, up to U+07FF. Scripts beyond, many of which are
+#: written without spaces, have a word beginning at each character.
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[ord("a") : ord("z") + 1] = True
 LETTERS[128:] = True
-#: Bytes of the word beginnings that are counted, besides whole words (up to 24 bytes).
-BEGINNINGS = (4, 5, 6, 24)
+#: Bytes of the word beginnings that are counted, besides whole words.
+BEGINNINGS = (4, 5, 6)
+#: Bytes that a word takes in which begins at a character of a script without spaces.
+UNSPACED_BYTES = 24
+#: Bytes of text that are scored at a time.
+SLICE = 1 << 20
 #: Weight of the prior, in texts.
 PRIOR = 4.0
 #: What an ordinary word takes from a passage, and every scored word from its log-odds.
@@ -44,14 +49,32 @@ DRIFT = 1.0
 LEAST_LOG_ODDS = 1.75
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, in order, and the word offsets of the texts. Together the words cover every letter."""
+    wide = data >= 0xE0  # the first byte of a character beyond U+07FF
+    if not wide.any():
+        return runs(LETTERS[data], offsets)
+    begins = np.flatnonzero(wide)
+    sizes = np.where(data[begins] >= 0xF0, 4, 3)
+    for i in range(1, 4):
+        wide[begins[sizes > i] + i] = True
+    starts, ends, _ = runs(LETTERS[data] & ~wide, offsets)
+    _, wide_ends, _ = runs(wide, offsets)
+    stops = np.minimum(wide_ends[np.searchsorted(wide_ends, begins, side="right")], begins + UNSPACED_BYTES)
+    starts, ends = np.concatenate((starts, begins)), np.concatenate((ends, stops))
+    order = np.argsort(starts)
+    return starts[order], ends[order], np.searchsorted(starts[order], offsets)
+
+
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the counted beginnings, one row for each word, and the word offsets of the texts."""
+    """Hashes of the counted beginnings and of the whole word, one row for each word, and the word offsets of the texts."""
     data, offsets = text_bytes(texts)
     data = LOWER[data]
-    starts, ends, first = runs(LETTERS[data], offsets)
-    found = np.empty((len(starts), len(BEGINNINGS)), np.uint64)
+    starts, ends, first = word_spans(data, offsets)
+    found = np.empty((len(starts), len(BEGINNINGS) + 1), np.uint64)
     for i, length in enumerate(BEGINNINGS):
         found[:, i] = hash_spans(data, starts, np.minimum(ends, starts + length))
+    found[:, -1] = hash_spans(data, starts, ends)
     return found, first
 
 
@@ -66,22 +89,24 @@ def segments(positions: np.ndarray, scores: np.ndarray, drift: float = DRIFT) ->
     """All maximal scoring segments of a text, as (first word, last word, sum).
 
     Only words above zero are given, with their positions; all others score ``-drift``. The scan keeps the
-    segments found so far with the running sums before and after them and joins a new one to the latest that
-    starts below it, so each word is looked at once on average.
+    segments found so far with the running sums before and after them, and for each the latest earlier one that starts
+    below it. A new segment is joined to the latest that starts below it if it ends higher. The links skip all in between, which no later
+    search looks at again, so the time is in proportion to the words given.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, -1
     for place, score in zip(positions.tolist(), scores.tolist(), strict=True):
         total -= drift * (place - at - 1)
         start, before, total, at = place, total, total + score, place
-        while True:
-            earlier = next((i for i in range(len(found) - 1, -1, -1) if found[i][2] < before), None)
-            if earlier is None or found[earlier][3] >= total:
-                break
-            start, before = found[earlier][0], found[earlier][2]
-            del found[earlier:]
-        found.append((start, place, before, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+        below = len(found) - 1
+        while below >= 0 and found[below][2] >= before:
+            below = found[below][4]
+        while below >= 0 and found[below][3] < total:
+            start, _, before, _, further = found[below]
+            del found[below:]
+            below = further
+        found.append((start, place, before, total, below))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass
@@ -142,7 +167,7 @@ def calibrate(model: ToxicityModel, totals: np.ndarray, n_words: np.ndarray, tox
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and in how many clean texts a beginning stands, summed up batch by batch."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE):
             found, first = word_features(part.column("text"))
             sets = [np.unique(found[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             keys, place = np.unique(np.concatenate(sets), return_inverse=True)
@@ -156,7 +181,7 @@ def _best(models: list[ToxicityModel]):
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 found, first = word_features(part.column("text"))
                 totals = []
                 for i, toxic in enumerate(part.column("toxic").to_pylist()):
@@ -211,10 +236,10 @@ def _score(model: ToxicityModel):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 found, first = word_features(part.column("text"))
                 data, offsets = text_bytes(part.column("text"))
-                starts, ends, _ = runs(LETTERS[LOWER[data]], offsets)
+                starts, ends, _ = word_spans(LOWER[data], offsets)
                 totals, passages = np.zeros(len(part)), []
                 for i in range(len(part)):
                     hits = segments(*model.word_scores(found[first[i] : first[i + 1]]))
@@ -255,7 +280,7 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, below: float = TOX
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 found, first = word_features(part.column("text"))
                 totals = [
                     max((s for _, _, s in segments(*model.word_scores(found[a:b]))), default=0.0) for a, b in zip(first[:-1], first[1:], strict=True)

@@ -91,6 +91,13 @@ def test_near_duplicates(documents, texts, part_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_bands_follow_the_threshold():
+    assert near_duplicates.band_rows(85) == near_duplicates.band_rows(80) == 5
+    for percent in (30, 50, 60, 70):
+        rows = near_duplicates.band_rows(percent)
+        assert 1 - (1 - (percent / 100) ** rows) ** (near_duplicates.HASHES // rows) >= 0.999
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
@@ -289,6 +296,49 @@ def test_segments_are_the_maximal_ones():
     assert found == [(0, 5, 6.0), (30, 30, 1.0)]
 
 
+def test_segments_agree_with_a_search_of_all_runs():
+    def all_maximal(scores):
+        """Take the run of the largest sum, then go on to its left and right (the definition of maximal segments)."""
+        runs = [(sum(scores[a:b]), a - b, -a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        total, size, start = max(runs, default=(0, 0, 0))
+        if total <= 0:
+            return []
+        a, b = -start, -start - size
+        # Of equal sums the shortest run counts; it begins and ends with a word above zero.
+        return all_maximal(scores[:a]) + [(a, b - 1, total)] + [(b + x, b + y, t) for x, y, t in all_maximal(scores[b:])]
+
+    rng = random.Random(11)
+    for _ in range(300):
+        scores = [rng.choice([-1, -1, -1, rng.randrange(1, 1 << 20) / (1 << 18)]) for _ in range(rng.randrange(0, 25))]
+        above = np.array([i for i, x in enumerate(scores) if x > 0], np.int64)
+        found = toxicity.segments(above, np.array([scores[i] for i in above]))
+        assert sorted(t for _, _, t in found) == sorted(t for _, _, t in all_maximal(scores))
+
+
+def test_many_scored_words_take_time_in_proportion():
+    started = time.process_time()
+    n = 100_000
+    falling = toxicity.segments(np.arange(n) * 4, np.full(n, 2.0))
+    rising = toxicity.segments(np.arange(n), np.full(n, 2.0))
+    assert len(falling) == n and rising == [(0, n - 1, 2.0 * n)] and time.process_time() - started < 5
+
+
+def test_toxic_words_are_found_late_in_a_sentence_without_spaces(spark):
+    rng = random.Random(6)
+    # Made-up strings of characters; one pair of them stands for a toxic word.
+    def sentence(toxic):
+        signs = [chr(0x4E00 + rng.randrange(400)) for _ in range(60)]
+        return "".join([*signs[:45], "\u9f98\u9f99" if toxic else "", *signs[45:]])
+
+    rows = [(i, sentence(i % 5 == 0), int(i % 5 == 0)) for i in range(500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(documents.drop("toxic"), documents.select("doc_id", "toxic").where("doc_id % 2 = 0"))
+    found = {r.doc_id: r for r in toxicity.score_toxicity(documents, model).collect()}
+    assert sum((found[i].score >= 0.7) != bool(toxic) for i, _, toxic in rows) <= 5
+    passage = found[5].passages[0]
+    assert passage.start <= 46 < passage.end
+
+
 def test_archives(spark):
     big = "<p>" + "page " * 400
     rows = [(1, "http://a/ b", big), (2, None, big), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "http://f", big + "é\r\n\r\n")]
