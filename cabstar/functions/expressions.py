@@ -13,8 +13,28 @@ from pyspark.sql import functions as F
 
 UNKNOWN_KEY = -1
 
-# Spellings that mean "missing" in comma-separated trip files.
-MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan")
+# Whole values that mean "missing" in comma-separated files, as common CSV readers take them.
+MISSING_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
 
 
 def col(c: str | Column) -> Column:

@@ -9,6 +9,7 @@ one mapping serves both.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,9 +103,9 @@ def trip_columns(feed: Feed) -> list[Column]:
     return [mapped[name].alias(name) for name in TRIP_COLUMNS]
 
 
-def valid_trips(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Valid rows of one staged feed, mapped to the 22 trip columns."""
-    return staged.where(is_valid(feed)).select(*trip_columns(feed))
+def valid_trips(staged: DataFrame, feed: Feed, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Valid rows of one staged feed, mapped to the 22 trip columns, with the further columns ``keep``."""
+    return staged.where(is_valid(feed)).select(*trip_columns(feed), *keep)
 
 
 def classified_trips(staged: DataFrame, feed: Feed, source: str | Column | None = None) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions.expressions import money_sum, ntz_literal
 from cabstar.operators import access
 from cabstar.operators import constraints as C
+from cabstar.plans import versions
 from cabstar.plans import warehouse as W
 from cabstar.plans.inputs import GREEN_SOURCES, LOOKUP_SOURCE, TripSources, YELLOW_SOURCES, read_table
 from cabstar.plans.model import denormalize, star_dimensions
@@ -24,14 +26,11 @@ from cabstar.schemas import (
     YELLOW_STAGING,
     ZONE_LOOKUP_STAGING,
 )
+from cabstar.plans.published import ALL_SOURCES, published_parts, published_trips, raw_sources
+from cabstar.plans.reissues import replace_reissued, trips_with_files
+from cabstar.plans.stored_trips import read_parts, trips_reaching
 from cabstar.session import new_run_dir
 
-ALL_SOURCES = (*YELLOW_SOURCES, *GREEN_SOURCES, LOOKUP_SOURCE)
-
-
-def raw_sources(spark: SparkSession, folder: str, names=ALL_SOURCES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}
-
 
 def new_warehouse(spark: SparkSession, job: str) -> W.Warehouse:
     return W.Warehouse(spark, new_run_dir(spark, job))
@@ -87,11 +86,6 @@ def ingest_load_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # -- warehouse ------------------------------------------------------------------------
 
 
-def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create ``stg`` and ``dwh`` with ten empty typed tables; list every declared column."""
-    return W.create_tables(new_warehouse(spark, "create"), raw_sources(spark, folder, ALL_SOURCES))
-
-
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh from the raw tables; returns the row count of each published table."""
     return W.refresh(new_warehouse(spark, "refresh"), raw_sources(spark, folder))
@@ -106,6 +100,63 @@ def load_month_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return W.append_month(wh, raw_sources(spark, folder, ("yellow_tripdata_text",)))
 
 
+def trips_on_the_road(
+    spark: SparkSession, folder: str, start: str = "2024-01-15 08:00:00", end: str = "2024-01-15 09:00:00"
+) -> DataFrame:
+    """Published trips that were under way at any moment between two wall-clock times; days that hold none are not read."""
+    under_way = (F.col("pickup_datetime") < ntz_literal(end)) & (F.col("dropoff_datetime") > ntz_literal(start))
+    return trips_reaching(spark, published_parts(spark, folder), start, end, under_way).select(*FACT_TRIPS.column_names)
+
+
+def _with_landed_files(spark: SparkSession, folder: str, job: str) -> W.Warehouse:
+    wh = new_warehouse(spark, job)
+    W.refresh(wh, raw_sources(spark, folder))
+    replace_reissued(wh, read_table(spark, folder, "landed_files"))
+    return wh
+
+
+def replace_reissued_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw tables, take up all landed files, and return the fact with the file that brought each trip."""
+    return trips_with_files(_with_landed_files(spark, folder, "reissued"))
+
+
+def compact_published_fact(spark: SparkSession, folder: str, file_bytes: int = versions.FILE_BYTES) -> DataFrame:
+    """Publish the fact with all landed files anew in few files; returns its trips and the file that holds each."""
+    return versions.compact(_with_landed_files(spark, folder, "compacted"), file_bytes)
+
+
+def compare_fact_versions(spark: SparkSession, folder: str, until: str = "2024-02-20 00:00:00") -> DataFrame:
+    """What the files landed from a time on added to the published fact and removed from it."""
+    wh = new_warehouse(spark, "compared")
+    W.refresh(wh, raw_sources(spark, folder))
+    files = read_table(spark, folder, "landed_files")
+    numbers = []
+    for landed in (files.where(F.col("landed_at") < ntz_literal(until)), files):
+        replace_reissued(wh, landed)
+        numbers.append(max(wh.versions()))
+    return versions.compare(wh, *numbers)
+
+
+def trips_by_member(spark: SparkSession, namespace: str) -> DataFrame:
+    """Trips and revenue for every pickup location of one pinned version."""
+    fact, members = spark.table(f"{namespace}.all_taxi_trips"), spark.table(f"{namespace}.dim_location")
+    totals = fact.groupBy(F.col("pickup_location_id").alias("location_id")).agg(F.count(F.lit(1)).alias("trips"), money_sum("total_amount").alias("revenue"))
+    joined = members.join(totals, "location_id", "left")
+    return joined.select(
+        "location_id", "borough", "zone", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"), F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue")
+    )
+
+
+def report_from_pinned_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup location, from a version pinned before a month was added and from the one after."""
+    wh = new_warehouse(spark, "pinned")
+    W.refresh(wh, raw_sources(spark, folder, ("yellow_tripdata", *GREEN_SOURCES, LOOKUP_SOURCE)))
+    earlier = wh.pin()
+    W.append_month(wh, raw_sources(spark, folder, ("yellow_tripdata_text",)))
+    reports = [trips_by_member(spark, namespace).select(F.lit(i).alias("version"), "*") for i, namespace in ((1, earlier), (2, wh.pin()))]
+    return reports[0].unionByName(reports[1])
+
+
 def clustered_reads(
     spark: SparkSession,
     folder: str,
@@ -119,9 +170,7 @@ def clustered_reads(
 
     Both days are included, and the time ``start``, but not ``end``, which may be 24:00:00.
     """
-    wh = new_warehouse(spark, "clustered_reads")
-    W.refresh(wh, raw_sources(spark, folder))
-    fact = access.read_clustered(spark, wh.published()[FACT_TRIPS.name][0], FACT_TRIPS.column_names)
+    fact = published_trips(spark, folder)
     chosen = fact.where(F.col("pickup_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
     time = F.date_format("pickup_datetime", "HH:mm:ss.SSSSSS")
     chosen = access.trips_by_keys(chosen.where((time >= start) & (time < end)), taxi_type_id=taxi_type_id)
@@ -182,7 +231,7 @@ def write_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark, "clustered")
     fact = TripSources.from_folder(spark, folder, lookup=False).fact()
     path = access.write_clustered(fact, f"{wh.root}/all_taxi_trips")
-    return access.partition_counts(spark.read.parquet(path)).select(
+    return access.partition_counts(read_parts(spark, [path])).select(
         F.col("taxi_type_id").cast("int"), F.col("pickup_date").cast("date"), F.col("trips").cast("bigint")
     )
 

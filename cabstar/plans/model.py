@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, folder)`` where ``folder`` holds the raw tables, stages them in
 memory and returns the built table or selection as a DataFrame. Built tables are checked and
-published in the catalog. Selections read the numbered fact as laid out by taxi type and day.
+published in the catalog. Selections read the published fact, laid out by taxi type and day.
 """
 
 from __future__ import annotations
@@ -10,40 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstar.functions.expressions import ntz_literal
 from cabstar.operators import access
 from cabstar.operators import dimensions as dims
 from cabstar.operators.joins import broadcast_if_bounded
 from cabstar.plans.inputs import MANIFEST_SOURCE, TripSources, read_table
+from cabstar.plans.published import published_parts, published_trips, published_warehouse
+from cabstar.plans.stored_trips import trips_reaching
 from cabstar.plans.warehouse import Warehouse
-from cabstar.schemas import DIM_DATE, DIM_LOCATION, DIM_RATE_CODE, FACT_TRIPS
+from cabstar.schemas import DIM_LOCATION, DIM_RATE_CODE, FACT_TRIPS
 from cabstar.session import new_run_dir
 from cabstar.sources.files import plan_ingest, preview, route_source_files as route_files
 
 
-def _check_feeds(src: TripSources) -> None:
-    """Resolve the staged schemas: an unknown source column fails before anything runs."""
-    src.staged_yellow().schema
-    src.staged_green().schema
-
-
-def build_dim_vendor(spark: SparkSession, folder: str) -> DataFrame:
-    """The vendor dimension: three seeded members, whatever the feeds hold."""
-    _check_feeds(TripSources.from_folder(spark, folder, lookup=False))
-    return dims.dim_vendor(spark)
-
-
-def build_dim_taxi_type(spark: SparkSession, folder: str) -> DataFrame:
-    """The taxi type dimension: three seeded members with descriptions."""
-    _check_feeds(TripSources.from_folder(spark, folder, lookup=False))
-    return dims.dim_taxi_type(spark)
-
-
-def build_dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
-    """The payment type dimension: seven seeded members; never inferred from trips."""
-    _check_feeds(TripSources.from_folder(spark, folder, lookup=False))
-    return dims.dim_payment_type(spark)
-
-
 def build_dim_rate_code(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded rate codes plus a placeholder per other code seen in staged yellow rows."""
     codes = TripSources.from_folder(spark, folder, green=(), lookup=False).dim_rate_code()
@@ -56,12 +35,6 @@ def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, new_run_dir(spark, "dim_location")).publish_table(DIM_LOCATION, locations)
 
 
-def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar from 2020-01-01 to 2030-12-31."""
-    _check_feeds(TripSources.from_folder(spark, folder, lookup=False))
-    return dims.dim_date(spark).select(*DIM_DATE.column_names)
-
-
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips of both feeds, mapped to 25 columns, numbered 1..n, yellow first."""
     wh = Warehouse(spark, new_run_dir(spark, "fact"))
@@ -82,15 +55,9 @@ def number_trips(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_BOROUGH = "Northgate"
 
 
-def laid_out_fact(src: TripSources) -> DataFrame:
-    """The fact written by taxi type and pickup date and read back, so that a selection skips other folders."""
-    path = access.write_clustered(src.fact(), new_run_dir(src.spark, "all_taxi_trips"))
-    return access.read_clustered(src.spark, path, FACT_TRIPS.column_names)
-
-
 def trips_by_keys(spark: SparkSession, folder: str, **keys: int) -> DataFrame:
     """Fact trips equal on all given dimension keys; without any key, those of vendor 2 paying by card."""
-    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
+    fact = published_trips(spark, folder)
     return access.trips_by_keys(fact, **(keys or {"vendor_id": 2, "payment_type": 1})).select(*FACT_TRIPS.column_names)
 
 
@@ -102,15 +69,17 @@ def trips_by_time_range(
     end: str = "2024-01-16 00:00:00",
 ) -> DataFrame:
     """Fact trips whose pickup (or dropoff) time lies in [start, end)."""
-    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
-    return access.trips_by_time(fact, column, start, end).select(*FACT_TRIPS.column_names)
+    if column == "dropoff_datetime":
+        in_range = (F.col(column) >= ntz_literal(start)) & (F.col(column) < ntz_literal(end))
+        return trips_reaching(spark, published_parts(spark, folder), start, end, in_range).select(*FACT_TRIPS.column_names)
+    return access.trips_by_time(published_trips(spark, folder), column, start, end).select(*FACT_TRIPS.column_names)
 
 
 def trips_by_day_and_zone(
     spark: SparkSession, folder: str, day: str = "2024-01-20", pickup_location_id: int = 148, taxi_type_id: int | None = None
 ) -> DataFrame:
     """Fact trips picked up on one day in one pickup zone, optionally of one taxi type."""
-    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
+    fact = published_trips(spark, folder)
     return access.trips_by_day(fact, day, pickup_location_id, taxi_type_id).select(*FACT_TRIPS.column_names)
 
 
@@ -118,13 +87,13 @@ def trips_by_zone_attributes(spark: SparkSession, folder: str, borough: str | No
     """Fact trips whose pickup member has exactly the given borough and/or zone (with neither: the default borough)."""
     if borough is None and zone is None:
         borough = DEFAULT_BOROUGH
-    src = TripSources.from_folder(spark, folder)
-    return access.trips_by_attributes(laid_out_fact(src), src.location_members(), borough, zone).select(*FACT_TRIPS.column_names)
+    members = published_warehouse(spark, folder).table("dim_location")
+    return access.trips_by_attributes(published_trips(spark, folder), members, borough, zone).select(*FACT_TRIPS.column_names)
 
 
 def trips_by_calendar_month(spark: SparkSession, folder: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Fact trips picked up in one calendar month, with their calendar attributes."""
-    fact = laid_out_fact(TripSources.from_folder(spark, folder, lookup=False))
+    fact = published_trips(spark, folder)
     return access.trips_by_month(fact, dims.dim_date(spark), year, month)
 
 

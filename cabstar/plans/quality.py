@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstar.functions.expressions import MISSING_TOKENS, round_half_even_int
+from cabstar.functions.expressions import round_half_even_int
 from cabstar.operators.dimensions import PAYMENT_TYPE_SEED, RATE_CODE_SEED, VENDOR_SEED
 from cabstar.operators.trips import GREEN, VALID, YELLOW, Feed, classified_trips
 from cabstar.plans.inputs import TripSources, read_table
@@ -195,7 +195,11 @@ def fare_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return fare_reconciliation_report(src.trip_rows())
 
 
-def missing_spellings_report(raw_text: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
+# The spellings that the trip files are known to use; staging knows further ones.
+USUAL_SPELLINGS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan")
+
+
+def missing_spellings_report(raw_text: DataFrame, tokens=USUAL_SPELLINGS) -> DataFrame:
     """How often each missing-value spelling occurs as a whole value in each column."""
     tokens = list(tokens)
     cells = F.array(

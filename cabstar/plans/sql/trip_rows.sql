@@ -27,25 +27,25 @@ WITH staged_yellow_typed AS (
 ),
 staged_yellow_text AS (
     SELECT
-        CAST(ROUND(CAST(CASE WHEN vendorid IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE vendorid END AS DOUBLE)) AS INTEGER) AS vendorid,
-        CAST(CASE WHEN tpep_pickup_datetime IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE tpep_pickup_datetime END AS TIMESTAMP) AS tpep_pickup_datetime,
-        CAST(CASE WHEN tpep_dropoff_datetime IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE tpep_dropoff_datetime END AS TIMESTAMP) AS tpep_dropoff_datetime,
-        CAST(CASE WHEN passenger_count IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE passenger_count END AS DOUBLE) AS passenger_count,
-        CAST(CASE WHEN trip_distance IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE trip_distance END AS DOUBLE) AS trip_distance,
-        CAST(CASE WHEN ratecodeid IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE ratecodeid END AS DOUBLE) AS ratecodeid,
-        CASE WHEN store_and_fwd_flag IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE store_and_fwd_flag END AS store_and_fwd_flag,
-        CAST(ROUND(CAST(CASE WHEN pulocationid IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE pulocationid END AS DOUBLE)) AS INTEGER) AS pulocationid,
-        CAST(ROUND(CAST(CASE WHEN dolocationid IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE dolocationid END AS DOUBLE)) AS INTEGER) AS dolocationid,
-        CAST(ROUND(CAST(CASE WHEN payment_type IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE payment_type END AS DOUBLE)) AS INTEGER) AS payment_type,
-        CAST(CASE WHEN fare_amount IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE fare_amount END AS DOUBLE) AS fare_amount,
-        CAST(CASE WHEN extra IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE extra END AS DOUBLE) AS extra,
-        CAST(CASE WHEN mta_tax IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE mta_tax END AS DOUBLE) AS mta_tax,
-        CAST(CASE WHEN tip_amount IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE tip_amount END AS DOUBLE) AS tip_amount,
-        CAST(CASE WHEN tolls_amount IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE tolls_amount END AS DOUBLE) AS tolls_amount,
-        CAST(CASE WHEN improvement_surcharge IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE improvement_surcharge END AS DOUBLE) AS improvement_surcharge,
-        CAST(CASE WHEN total_amount IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE total_amount END AS DOUBLE) AS total_amount,
-        CAST(CASE WHEN congestion_surcharge IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE congestion_surcharge END AS DOUBLE) AS congestion_surcharge,
-        CAST(CASE WHEN airport_fee IN ('', 'NA', 'N/A', 'null', 'NULL', 'NaN', 'nan') THEN NULL ELSE airport_fee END AS DOUBLE) AS airport_fee
+        CAST(ROUND(CAST(CASE WHEN vendorid IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE vendorid END AS DOUBLE)) AS INTEGER) AS vendorid,
+        CAST(CASE WHEN tpep_pickup_datetime IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE tpep_pickup_datetime END AS TIMESTAMP) AS tpep_pickup_datetime,
+        CAST(CASE WHEN tpep_dropoff_datetime IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE tpep_dropoff_datetime END AS TIMESTAMP) AS tpep_dropoff_datetime,
+        CAST(CASE WHEN passenger_count IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE passenger_count END AS DOUBLE) AS passenger_count,
+        CAST(CASE WHEN trip_distance IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE trip_distance END AS DOUBLE) AS trip_distance,
+        CAST(CASE WHEN ratecodeid IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE ratecodeid END AS DOUBLE) AS ratecodeid,
+        CASE WHEN store_and_fwd_flag IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE store_and_fwd_flag END AS store_and_fwd_flag,
+        CAST(ROUND(CAST(CASE WHEN pulocationid IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE pulocationid END AS DOUBLE)) AS INTEGER) AS pulocationid,
+        CAST(ROUND(CAST(CASE WHEN dolocationid IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE dolocationid END AS DOUBLE)) AS INTEGER) AS dolocationid,
+        CAST(ROUND(CAST(CASE WHEN payment_type IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE payment_type END AS DOUBLE)) AS INTEGER) AS payment_type,
+        CAST(CASE WHEN fare_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE fare_amount END AS DOUBLE) AS fare_amount,
+        CAST(CASE WHEN extra IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE extra END AS DOUBLE) AS extra,
+        CAST(CASE WHEN mta_tax IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE mta_tax END AS DOUBLE) AS mta_tax,
+        CAST(CASE WHEN tip_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE tip_amount END AS DOUBLE) AS tip_amount,
+        CAST(CASE WHEN tolls_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE tolls_amount END AS DOUBLE) AS tolls_amount,
+        CAST(CASE WHEN improvement_surcharge IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE improvement_surcharge END AS DOUBLE) AS improvement_surcharge,
+        CAST(CASE WHEN total_amount IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE total_amount END AS DOUBLE) AS total_amount,
+        CAST(CASE WHEN congestion_surcharge IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE congestion_surcharge END AS DOUBLE) AS congestion_surcharge,
+        CAST(CASE WHEN airport_fee IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE airport_fee END AS DOUBLE) AS airport_fee
     FROM yellow_tripdata_text
 ),
 staged_yellow AS (

@@ -15,16 +15,21 @@ or deleted in place:
   the version's marker written. That single marker is the switch: readers resolve the
   newest complete marker, so they see the previous warehouse until all seven tables pass
   their checks, and never a mix. An incremental load adds a folder to the fact's list
-  instead of rewriting it.
+  instead of rewriting it (see :mod:`cabstar.plans.stored_trips`). The marker also names the loads
+  that the version holds, so a load that is tried again adds nothing twice.
 * Catalog names (``stg.*`` and ``dwh.*``) are views over those folders, re-created from the
-  markers by :meth:`Warehouse.attach` in any new session.
+  markers by :meth:`Warehouse.attach` in any new session. They are switched one by one; a reader that joins
+  tables while others publish pins a version (:meth:`Warehouse.pin`).
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import time
+import zlib
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -52,6 +57,7 @@ from cabstar.schemas import (
     TableSpec,
 )
 from cabstar.session import run_id
+from cabstar.plans.stored_trips import SOURCE_FILE, part_sql, read_parts, write_days
 from cabstar.sources import landed
 from cabstar.sources.staging import is_text_source, stage_file_rows, stage_zone_lookup
 
@@ -91,8 +97,10 @@ def _view_sql(paths: list[str], spec: TableSpec | None = None) -> str:
     return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths)
 
 
-def read_folders(spark: SparkSession, spec: TableSpec, paths: list[str]) -> DataFrame:
-    """The rows of a published table; each folder has partition folders of its own, so they are read one by one."""
+def read_folders(spark: SparkSession, spec: TableSpec, paths: list) -> DataFrame:
+    """The rows of a published table, from its folders or, for the fact, its parts."""
+    if spec is FACT_TRIPS:
+        return read_parts(spark, paths).select(*spec.column_names)
     frames = [spark.read.schema(spec.struct).parquet(path).select(*spec.column_names) for path in paths]
     return reduce(DataFrame.unionByName, frames)
 
@@ -317,6 +325,21 @@ def load_landed(staging: StagingArea, files: DataFrame) -> DataFrame:
 # -- warehouse ------------------------------------------------------------------------
 
 
+def view_texts(version: dict[str, list]) -> dict[str, str]:
+    """The queries that show a version's seven tables, dimensions first and the fact last."""
+    texts = {}
+    for spec in WAREHOUSE_TABLES:
+        parts = version[spec.name]
+        texts[spec.name] = " UNION ALL ".join(part_sql(p, spec) for p in parts) if spec is FACT_TRIPS else _view_sql(parts, spec)
+    return texts
+
+
+def load_names(sources: dict[str, DataFrame]) -> dict[str, str]:
+    """For each source read from files a name that is the same whenever the same files are loaded."""
+    files = {name: sorted(df.inputFiles()) for name, df in sources.items()}
+    return {name: hashlib.sha256("\n".join(found).encode()).hexdigest()[:32] for name, found in files.items() if found}
+
+
 class Warehouse:
     """Published, versioned star schema under ``root``."""
 
@@ -325,6 +348,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._published: tuple | None = None
         self._version = 0
+        self._versions: dict[int, dict] = {}
 
     def ensure_namespaces(self) -> None:
         for ns in (STAGING, WAREHOUSE):
@@ -334,18 +358,38 @@ class Warehouse:
         return StagingArea(self.spark, f"{self.root}/{STAGING}/{run_id()}", new=True)
 
     # -- published versions -----------------------------------------------------------
-    def published(self, refresh: bool = False) -> dict[str, list[str]] | None:
-        """Folders of each table in the newest complete version, or None before the first.
+    def published(self, refresh: bool = False) -> dict[str, list] | None:
+        """What the newest complete version holds, or None before the first.
 
-        Read once per object and updated by :meth:`publish`; ``refresh`` re-reads the markers.
+        For each table its folders (for the fact, its parts); ``loads`` names the loads it holds, ``landed`` the folders that list the
+        landed files taken up, and ``last_trip_id`` the highest id ever given. Read once per object and updated by
+        :meth:`publish`; ``refresh`` re-reads the markers.
         """
         if self._published is None or refresh:
             rows = _read_markers(self.spark, f"{self.root}/{WAREHOUSE}/_published", MARKER_SCHEMA)
-            newest = max(rows, key=lambda r: int(r.version), default=None)
-            self._version = int(newest.version) if newest else 0
-            self._published = (json.loads(newest.tables) if newest else None,)
+            self._versions = {int(r.version): json.loads(r.tables) for r in rows}
+            self._version = max(self._versions, default=0)
+            self._published = (self._versions.get(self._version),)
         return self._published[0]
 
+    def versions(self) -> dict[int, dict[str, list]]:
+        """Everything published so far, by version number."""
+        self.published(refresh=True)
+        return dict(self._versions)
+
+    def pin(self, version: int | None = None) -> str:
+        """A catalog namespace that shows all seven tables of one version (the newest by default), whatever is published later."""
+        versions = self.versions()
+        if version is None:
+            version = self._version
+        if version not in versions:
+            raise LookupError(f"no published version {version}")
+        namespace = f"{WAREHOUSE}_{zlib.crc32(self.root.encode()):08x}_{version}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        for name, text in view_texts(versions[version]).items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {text}")
+        return namespace
+
     def table(self, name: str) -> DataFrame:
         spec = next(t for t in WAREHOUSE_TABLES if t.name == name)
         version = self.published()
@@ -359,9 +403,8 @@ class Warehouse:
         version = self.published()
         if version is None:
             return
-        # Dimensions first, the fact last.
-        for spec in WAREHOUSE_TABLES:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(version[spec.name], spec)}")
+        for name, text in view_texts(version).items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{name} AS {text}")
 
     def publish_table(self, spec: TableSpec, rows: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
         """Write one table, check it, and only then show it in the catalog; returns its rows.
@@ -370,6 +413,8 @@ class Warehouse:
         """
         self.ensure_namespaces()
         path = self.write_version({spec.name: rows}, run_id())[spec.name]
+        if spec is FACT_TRIPS:
+            path = self._parts_with_trips(path)[0]
         written = read_folders(self.spark, spec, path)
         tables = {spec.qualified_name: (written, spec)}
         reports = {"value_rules": C.value_rules_report(self.spark, tables), "keys": C.key_report(self.spark, tables)}
@@ -377,16 +422,35 @@ class Warehouse:
         problems = C.violations(**reports, orphans=orphans)
         if problems:
             raise C.ConstraintViolation(problems)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified_name} AS {_view_sql(path, spec)}")
+        text = " UNION ALL ".join(part_sql(p, spec) for p in path) if spec is FACT_TRIPS else _view_sql(path, spec)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified_name} AS {text}")
         return written
 
+    def _parts_with_trips(self, written: list[str], kept: list | None = None) -> tuple[list, int]:
+        """The parts of a fact, and the highest id in the written folders.
+
+        Folders without trips hold no file and so no column types. They are left out; a fact without any trip is one typed, empty file.
+        """
+        parts, last = list(kept or []), 0
+        for folder in written:
+            trips, last_id = write_days(self.spark, folder)
+            last = max(last, last_id)
+            parts += [folder] if trips else []
+        if not parts:
+            empty = f"{self.root}/{WAREHOUSE}/{FACT_TRIPS.name}/{run_id()}_empty"
+            self.spark.createDataFrame([], FACT_TRIPS.struct.add("pickup_date", "date")).write.parquet(empty)
+            write_days(self.spark, empty)
+            parts.append(empty)
+        return parts, last
+
     def write_version(self, tables: dict[str, DataFrame], version: str, parallel: int = 4) -> dict[str, list[str]]:
         """Write each given table to a new folder of ``version``; independent writes run concurrently."""
         specs = [spec for spec in WAREHOUSE_TABLES if spec.name in tables]
 
         def write(spec: TableSpec) -> tuple[str, str]:
             path = f"{self.root}/{WAREHOUSE}/{spec.name}/{version}"
-            rows = tables[spec.name].select(*spec.column_names)
+            rows = tables[spec.name]
+            rows = rows.select(*spec.column_names, *(c for c in rows.columns if c == SOURCE_FILE and spec is FACT_TRIPS))
             if spec is FACT_TRIPS:  # laid out so that filtered reads skip other days
                 write_clustered(rows, path)
             else:
@@ -418,26 +482,44 @@ class Warehouse:
         keep: dict[str, list[str]] | None = None,
         extra_checks: dict[str, tuple[DataFrame, TableSpec]] | None = None,
         appended_only: bool = False,
-    ) -> dict[str, list[str]]:
+        loads: Iterable[str] = (),
+        landed_files: list[str] | None = None,
+        trip_folders: list[str] | None = None,
+        trips_expected: int | None = None,
+    ) -> dict[str, list]:
         """Write, check and switch to a new version; raises and switches nothing on failure.
 
         ``keep`` lists folders of the current version carried over (an appended fact keeps
         its earlier folders and adds a new one). With ``appended_only`` the carried-over fact
         folders are not checked again: dimensions only ever gain members, and new rows take
-        keys above every existing one, so the earlier rows still pass.
+        keys above every existing one, so the earlier rows still pass. ``loads`` name what this version
+        adds, ``landed_files`` a folder that lists landed files it takes up. ``trip_folders`` hold trips
+        that have been written already, of which there must be ``trips_expected``. Everything that can fail is done before the switch.
         """
         self.published()
         based_on = self._version
         written = self.write_version(tables, run_id())
-        folders = {name: list((keep or {}).get(name, [])) + written.get(name, []) for name in [t.name for t in WAREHOUSE_TABLES]}
+        keep = keep or {}
+        folders = {t.name: [*keep.get(t.name, []), *written.get(t.name, [])] for t in WAREHOUSE_TABLES}
+        new_trips = [*written.get(FACT_TRIPS.name, []), *(trip_folders or [])]
+        folders[FACT_TRIPS.name], last = self._parts_with_trips(new_trips, keep.get(FACT_TRIPS.name))
+        if trips_expected is not None:
+            stored = sum(read_parts(self.spark, [folder]).count() for folder in new_trips)
+            if stored != trips_expected:
+                raise RuntimeError(f"{stored} trips were written instead of {trips_expected}")
+        folders["loads"] = [*keep.get("loads", []), *loads]
+        folders["landed"] = [*keep.get("landed", []), *(landed_files or [])]
+        folders["last_trip_id"] = [max(last, *keep.get("last_trip_id", [0]))]
         checked = dict(folders)
         if appended_only:
             # Carried-over fact folders passed their checks when first published; new rows get
             # keys above all of them, so only the new folder (with every dimension) is checked.
-            checked[FACT_TRIPS.name] = written[FACT_TRIPS.name]
+            checked[FACT_TRIPS.name] = new_trips or folders[FACT_TRIPS.name]
         problems = self.check(checked, extra_checks)
         if problems:
             raise C.ConstraintViolation(problems)
+        for text in view_texts(folders).values():
+            self.spark.sql(text).schema  # a view that cannot be read must not be published
         self.published(refresh=True)
         if self._version != based_on:
             raise RuntimeError(f"version {self._version} was published while this one, based on version {based_on}, was built")
@@ -445,6 +527,7 @@ class Warehouse:
         version = f"{based_on + 1:012d}"
         _write_marker(self.spark, f"{self.root}/{WAREHOUSE}/_published/{version}", (version, json.dumps(folders)), MARKER_SCHEMA)
         self._published, self._version = (folders,), based_on + 1
+        self._versions[self._version] = folders
         self.attach()
         return folders
 
@@ -476,25 +559,6 @@ def declared_columns(spark: SparkSession) -> DataFrame:
     )
 
 
-def create_tables(warehouse: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
-    """Create both namespaces and replace the ten tables with empty typed ones.
-
-    The raw sources are resolved against the staging schemas first (names and types only;
-    no row is read), so a source with an undeclared column fails here.
-    """
-    for name, raw in sources.items():
-        stage_source(name, raw)[1].schema
-    warehouse.ensure_namespaces()
-    staging = warehouse.new_staging()
-    staging.publish(empty_others=True)
-    empty = {spec.name: warehouse.spark.createDataFrame([], spec.struct) for spec in WAREHOUSE_TABLES}
-    version = run_id()
-    folders = warehouse.write_version(empty, version)
-    for spec in WAREHOUSE_TABLES:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {WAREHOUSE}.{spec.name} AS {_view_sql(folders[spec.name], spec)}")
-    return declared_columns(warehouse.spark)
-
-
 def build_tables(spark: SparkSession, staging: StagingArea, load_time=None) -> dict[str, DataFrame]:
     """The six dimensions and the numbered fact from committed staging loads."""
     yellow = staging.table(YELLOW_STAGING)
@@ -558,7 +622,7 @@ def refresh(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=None,
         spark.sql(f"CREATE OR REPLACE VIEW {QUARANTINE_TABLE} AS {_view_sql([record.path])}")
     tables = build_tables(spark, staging, load_time)
     lookup = staging.table(ZONE_LOOKUP_STAGING)
-    warehouse.publish(tables, extra_checks={ZONE_LOOKUP_STAGING.qualified_name: (lookup, ZONE_LOOKUP_STAGING)})
+    warehouse.publish(tables, loads=load_names(sources).values(), extra_checks={ZONE_LOOKUP_STAGING.qualified_name: (lookup, ZONE_LOOKUP_STAGING)})
     return warehouse.row_counts()
 
 
@@ -567,19 +631,21 @@ def append_month(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=
 
     New rate codes and location ids (of valid and invalid rows) are inserted as
     placeholders; existing members and fact rows are never changed. The month's valid trips
-    get ids above every existing one and are appended as a new fact folder. Returns the
-    fact's final rows.
+    get ids above every existing one and are appended as a new fact folder. Files that the warehouse already holds
+    add nothing, so a load may be tried again after any failure. Returns the fact's final rows.
     """
     spark = warehouse.spark
     current = warehouse.published(refresh=True)
     if current is None:
         raise LookupError("append_month needs a published warehouse")
+    names = load_names(sources)
+    sources = {name: raw for name, raw in sources.items() if names.get(name) not in current["loads"]}
+    if not sources:
+        return warehouse.table("all_taxi_trips")
     staging = warehouse.new_staging()
     ingest_sources(staging, sources)
     new_yellow = staging.table(YELLOW_STAGING)
-    fact_now = warehouse.table("all_taxi_trips")
-    top = fact_now.agg(F.max("trip_id")).collect()[0][0] or 0
-    numbered = number_rows([valid_trips(new_yellow, YELLOW)], key="trip_id", start=top + 1)
+    numbered = number_rows([valid_trips(new_yellow, YELLOW)], key="trip_id", start=current["last_trip_id"][0] + 1)
     at = load_time_literal(load_time)
     new_fact = numbered.select(
         *[at.alias(c) if c in ("created_at", "updated_at") else F.col(c) for c in FACT_TRIPS.column_names]
@@ -590,6 +656,7 @@ def append_month(warehouse: Warehouse, sources: dict[str, DataFrame], load_time=
         {"dim_rate_code": rate, "dim_location": loc, "all_taxi_trips": new_fact},
         keep={name: paths for name, paths in current.items() if name not in ("dim_rate_code", "dim_location")},
         appended_only=True,
+        loads=[names[name] for name in sources if name in names],
     )
     return read_folders(spark, FACT_TRIPS, folders["all_taxi_trips"])
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-# Display names of the column types, as listed by ``create_warehouse_tables``.
+# Display names of the column types, as listed by ``declared_columns``.
 TYPE_NAMES = {
     "int": "INT",
     "bigint": "BIGINT",

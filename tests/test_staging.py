@@ -35,7 +35,10 @@ def test_text_values_parse_as_written(spark):
     assert r.tpep_pickup_datetime == dt.datetime(2023, 12, 5, 13, 4, 11)
 
 
-@pytest.mark.parametrize("token", ["", "NA", "N/A", "null", "NULL", "NaN", "nan"])
+@pytest.mark.parametrize(
+    "token",
+    "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|"),
+)
 def test_missing_spellings_become_null(spark, token):
     r = stage_yellow(text_frame(spark, text_row(payment_type=token, store_and_fwd_flag=token, trip_distance=token))).first()
     assert r.payment_type is None and r.store_and_fwd_flag is None and r.trip_distance is None
