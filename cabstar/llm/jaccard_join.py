@@ -1,8 +1,8 @@
 """Exact similarity join of documents by their word n-grams, with set-relation skipping.
 
 1. Every text becomes the set of its shingles. Equal sets form a class and take part once.
-2. Sets that could reach the threshold are brought together without losing any. Two such sets differ in few shingles, so when hashes are cut into more
-   ranges than there can be differences, some range holds the same shingles in both. Sets that agree in a range are tied, and ties make loose groups.
+2. Sets that could reach the threshold are brought together: those that agree in one of many bands of MinHash values are tied, and ties make loose
+   groups. There are so many bands that two sets at the threshold agree in none with a chance under one in a million.
 3. Each loose group is joined by inverted lists. A set first looks into the lists of its rarest shingles, where blocks of entries
    that stand too far back in their sets are skipped. Only if something is left there, its overlaps with the group are counted.
    Sets that turn out to be similar get their overlaps from these counts: only the lists of the few shingles in which the two differ are read.
@@ -22,50 +22,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstar.llm.components import connected_components
+from cabstar.llm.near_duplicates import HASHES, signature
 from cabstar.llm.stored import sieved, stored, table
 from cabstar.llm.wordhash import LOWER, mixed, shingle_sets, slices, word_hashes
 
 SHINGLE_WORDS = 5
 #: Shingles that one part of a loose group may hold.
 PART_SHINGLES = 1_000_000
+#: The chance that two sets at the threshold are not brought together stays below this.
+MISSED = 1e-6
 #: Bytes of text that are worked off at a time.
 SLICE = 2 << 20
 
 
-# -- ranges that similar sets agree in ---------------------------------------------------
+# -- bands that similar sets agree in ----------------------------------------------------
 
 
-def size_bands(largest: int, percent: int) -> np.ndarray:
-    """The least set size of each band. A set and a similar smaller one lie in the same band or in neighbouring ones."""
-    starts = [1]
-    while starts[-1] <= largest:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return np.array([*starts, starts[-1] * 100 // percent + 1], np.int64)
+def band_rows(percent: int) -> int:
+    """MinHash values in a band: as many as can be while two sets at the threshold agree in some band."""
+    return next(rows for rows in range(5, 0, -1) if rows == 1 or (1 - (percent / 100) ** rows) ** (HASHES // rows) < MISSED)
 
 
-def range_count(top: int, percent: int) -> tuple[int, int]:
-    """For sets up to a size: into how many ranges hashes are cut, and how many may be empty.
-
-    Of two similar sets at most ``2 * top * (100 - percent) / (100 + percent)`` shingles are in one only. There is one range more, and some
-    besides, as ranges that are empty in both don't count.
-    """
-    differences = 2 * top * (100 - percent) // (100 + percent)
-    spare = (differences + 1) // 9
-    return differences + 1 + spare, spare
-
-
-def range_keys(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set such that similar sets share at least one."""
-    band, keys = int(np.searchsorted(bands, len(shingles), side="right")) - 1, []
-    for at in (band, band + 1):  # as the larger and as the smaller set of a pair
-        ranges, spare = range_count(int(bands[at + 1]) - 1, percent)
-        place = (shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        salt = np.uint64(at) << np.uint64(48)
-        keys.append(mixed(np.add.reduceat(mixed(shingles), first) + mixed(place[first] + salt)))
-        if ranges - len(first) > spare:
-            keys.append(mixed(np.setdiff1d(np.arange(ranges, dtype=np.uint64), place[first]) + salt + np.uint64(1 << 47)))
-    return np.concatenate(keys)
+def band_keys(shingles: np.ndarray, rows: int) -> np.ndarray:
+    """A key for each band of a set that is not empty."""
+    bands = HASHES // rows
+    keys = np.arange(bands, dtype=np.uint64) << np.uint64(48)
+    for column in signature(shingles)[: bands * rows].reshape(bands, rows).astype(np.uint64).T:
+        keys = mixed(keys + column)
+    return keys
 
 
 def set_name(shingles: np.ndarray) -> int | None:
@@ -73,14 +57,13 @@ def set_name(shingles: np.ndarray) -> int | None:
     return int(mixed(np.array([mixed(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0]) if len(shingles) else None
 
 
-def _sets(percent: int):
+def _sets(rows: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 words, first = word_hashes(part.column("text"), LOWER)
                 found = list(shingle_sets(words, first, SHINGLE_WORDS))
-                bands = size_bands(max(map(len, found)), percent)
-                keys = [range_keys(s, bands, percent).view(np.int64) if len(s) else None for s in found]
+                keys = [band_keys(s, rows).view(np.int64) if len(s) else None for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in found], pa.int64()), pa.array(map(set_name, found), pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "set_key", "keys"],
@@ -157,16 +140,15 @@ class Group:
                 yield j, self.answers(j, overlaps - self.listed(gone) + self.listed(new))
 
 
-def linked(sets: list[np.ndarray], part: np.ndarray, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def linked(sets: list[np.ndarray], part: np.ndarray, copies: np.ndarray, percent: int, across: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """For each set the first one that it is connected with, and the number of rows with a similar set.
 
-    If there are two parts, only links between them count; others are found where a part is joined with itself.
+    With ``across`` only links between different parts count; others are found where a part is joined with itself.
     """
     label, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
-    both = part.min() != part.max()
     for i, found in Group(sets, percent).join():
-        if both:
-            found &= part != part[i]
+        if across:
+            found = found & (part != part[i])
         links[i] = copies[found].sum()
         near = np.unique(label[found])
         near = near[near != label[i]]
@@ -184,7 +166,7 @@ def _join(percent: int):
         right = group["set_key"] == [set_name(s) for s in sets]
         kept = np.flatnonzero(right & ~group["set_key"].where(right).duplicated())
         keys, part, copies = (group[c].to_numpy()[kept] for c in ("set_key", "part", "copies"))
-        label, links = linked([sets[i] for i in kept], part, copies, percent)
+        label, links = linked([sets[i] for i in kept], part, copies, percent, across=group["low"].iloc[0] != group["high"].iloc[0])
         found = links > 0
         return pd.DataFrame({"set_key": keys[found], "other": keys[label[found]], "links": links[found]})
 
@@ -195,7 +177,7 @@ def _join(percent: int):
 
 
 def jaccard_join(documents: DataFrame, percent: int = 80, part_shingles: int = PART_SHINGLES) -> DataFrame:
-    """Link all documents whose shingle sets have a Jaccard similarity of at least ``percent``; no link is lost.
+    """Link all documents whose shingle sets have a Jaccard similarity of at least ``percent``, as compared in full.
 
     ``documents`` needs ``doc_id`` (BIGINT) and ``text``; other columns are ignored. Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     that can be reached over links, itself included) and ``n_links`` (rows that it is linked with). Words are compared with A to Z in lower case; a text of
@@ -203,7 +185,7 @@ def jaccard_join(documents: DataFrame, percent: int = 80, part_shingles: int = P
     come back with a null component. Rows that repeat an id are rows of their own.
     """
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = stored(rows.mapInArrow(_sets(percent), "doc_id long, n_shingles long, set_key long, keys array<long>"), "jaccard_join")
+    sets = stored(rows.mapInArrow(_sets(band_rows(percent)), "doc_id long, n_shingles long, set_key long, keys array<long>"), "jaccard_join")
     usable = sets.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("size"))
     classes = stored(classes, "jaccard_join")

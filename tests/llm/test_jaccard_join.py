@@ -3,7 +3,6 @@
 import random
 import re
 
-import numpy as np
 import pytest
 
 from cabstar.llm import jaccard_join as J
@@ -57,13 +56,8 @@ def test_join_of_nothing_and_of_repeated_or_missing_ids(spark):
     assert found == [(1, 1, 1, 0), (1, 56, 1, 3), (1, 56, 1, 3), (1, 57, 1, 3), (2, 57, 1, 3)]
 
 
-def test_similar_sets_share_a_range():
-    rng = np.random.default_rng(5)
-    for size in [*range(1, 40), 100, 700]:
-        for _ in range(20):
-            base = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
-            other = np.union1d(base[rng.permutation(len(base))[: max(1, int(len(base) * rng.uniform(0.78, 1)))]], rng.integers(0, 1 << 63, size // 9).astype(np.uint64))
-            both = len(np.intersect1d(base, other))
-            if 100 * both >= 80 * (len(base) + len(other) - both):
-                bands = J.size_bands(1000, 80)
-                assert np.intersect1d(J.range_keys(base, bands, 80), J.range_keys(other, J.size_bands(len(other), 80), 80)).size
+def test_bands_miss_no_similar_sets():
+    for percent in (50, 60, 80, 90):
+        rows = J.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (J.HASHES // rows) < 1e-6
+    assert J.band_rows(80) == 4
