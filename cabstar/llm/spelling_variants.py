@@ -37,6 +37,8 @@ FILTER_WORDS = 1 << 23
 #: Blocks of 64 bits for each word, and bits that a word sets in its block.
 BLOCKS_PER_WORD = 0.5
 BITS = 5
+#: Words whose edits one task generates.
+TASK_WORDS = 50_000
 #: Generated words that are looked up at a time.
 PROBES_AT_ONCE = 1 << 20
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -195,7 +197,8 @@ def near_words(vocabulary: DataFrame, filter_words: int = FILTER_WORDS) -> DataF
         blocks = {length: max(1, int(sizes[length] * BLOCKS_PER_WORD / shares)) for length in lengths}
         starts = np.cumsum([0, *blocks.values()]).tolist()
         first = dict(zip(blocks, starts, strict=False))
-        longer = vocabulary.where(F.length("word").isin([*lengths, *(n + 1 for n in lengths)]))
+        n_words = sum(sizes.get(n, 0) for n in {*lengths, *(n + 1 for n in lengths)})
+        longer = vocabulary.where(F.length("word").isin([*lengths, *(n + 1 for n in lengths)])).repartition(-(-n_words // TASK_WORDS), "word")
         for share in range(shares):
             marks = vocabulary.where(F.length("word").isin(lengths)).select("word").mapInArrow(_marks(blocks, first, share, shares), "block long, bits long")
             rows = marks.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()  # a number for each block

@@ -9,8 +9,9 @@ documents end in a row, and where.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,48 +36,52 @@ _MARKS = np.zeros(256, bool)
 _MARKS[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
 
 
-def independent_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def independent_pieces(data: np.ndarray, offsets: np.ndarray, added: Sequence[bytes] = ()) -> np.ndarray:
     """Where texts can be cut without changing their byte-level BPE ids.
 
     The pre-tokenizer lets no token reach from a character that is not white space to a following white space, or from a letter to a
-    following mark. Only characters that are plainly one or the other count: ASCII, and two-byte letters before white space.
+    following mark. Only characters that are plainly one or the other count: ASCII, and two-byte letters before white space. The strings
+    of ``added`` tokens, such as an end mark, stay whole.
     """
     before = np.concatenate(([np.uint8(0x20)], data[:-1]))
     lead = np.concatenate((np.full(2, 0x20, np.uint8), data[:-2]))[: len(data)]
     solid = np.where(before < 0x80, ~SEPARATORS[before] & (before > 0x20) & (before != 0x7F), (lead >= 0xC3) & (lead < 0xE0))
     cut = (SEPARATORS[data] & solid) | (_MARKS[data] & _LETTERS[before])
+    for token in added:
+        for found in re.finditer(re.escape(token), data):
+            cut[found.start() + 1 : found.end()] = False
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
 
-def bpe_encoder(vocabulary: str) -> SpanCache:
-    """A cached encoder over a vocabulary file; strings of special tokens in a text are ordinary text."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class BpeEncoder:
+    """A cached encoder over a vocabulary file; gives the ids that the tokenizers library gives for whole texts."""
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known = SpanCache(self._encode)
 
-    def encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole = data.tobytes()
         ids, counts = [], np.empty(len(starts), np.int64)
         for at in range(0, len(starts), 10_000):
             pieces = [whole[a:b].decode() for a, b in zip(starts[at : at + 10_000].tolist(), ends[at : at + 10_000].tolist(), strict=True)]
-            for i, found in enumerate(tokenizer.encode_batch_fast(pieces, add_special_tokens=False), at):
+            for i, found in enumerate(self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False), at):
                 ids += found.ids
                 counts[i] = len(found)
         return np.array(ids, np.int32), counts
 
-    return SpanCache(encode)
-
-
-def encode_texts(encoder: SpanCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts on end, and the n + 1 offsets of the texts in them."""
-    data, offsets = text_bytes(texts)
-    starts = independent_pieces(data, offsets) if len(data) else np.empty(0, np.int64)
-    ends = np.append(starts[1:], len(data)) if len(starts) else starts
-    ids, counts = encoder(data, starts, ends, hash_spans(data, starts, ends))
-    return ids, np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, offsets)]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts on end, and the n + 1 offsets of the texts in them."""
+        data, offsets = text_bytes(texts)
+        starts = independent_pieces(data, offsets, self._added) if len(data) else np.empty(0, np.int64)
+        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        ids, counts = self._known(data, starts, ends, hash_spans(data, starts, ends))
+        return ids, np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, offsets)]
 
 
 class RowWriter:
@@ -104,8 +109,8 @@ class RowWriter:
         self._n += len(ids)
         self._ends.append((doc_id, self._n))
         self.written += len(ids)
-        if self._n >= BATCH_ROWS * self.row_ids:
-            self._flush(self._n // self.row_ids)
+        while self._n >= BATCH_ROWS * self.row_ids:
+            self._flush(BATCH_ROWS)
 
     def _flush(self, rows: int) -> None:
         ids = np.concatenate(self._waiting) if self._waiting else np.empty(0, np.int64)
@@ -142,11 +147,11 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int = END_I
     folder = new_run_dir(documents.sparkSession, "token_files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path, writer, first_id = bpe_encoder(vocabulary), new_file(folder, ".arrow"), None, None
+        encoder, path, writer, first_id = BpeEncoder(vocabulary), new_file(folder, ".arrow"), None, None
         kind = pa.uint16() if vocabulary_size(vocabulary) <= 1 << 16 else pa.uint32()
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                ids, offsets = encode_texts(encoder, part.column("text"))
+                ids, offsets = encoder.encode(part.column("text"))
                 for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
                     if writer is None:
                         writer, first_id = RowWriter(path, kind, row_ids), doc_id
@@ -168,6 +173,30 @@ def vocabulary_size(vocabulary: str) -> int:
     return Tokenizer.from_str(vocabulary).get_vocab_size()
 
 
+class TokenRows:
+    """The rows of one token file by number. A local file is mapped into memory, and nothing is copied.
+
+    All batches but the last have ``BATCH_ROWS`` rows, so a row's number says where it lies.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._reader = pa.ipc.open_file(open_to_read(path))
+
+    def __len__(self) -> int:
+        full = self._reader.num_record_batches - 1
+        return full * BATCH_ROWS + len(self._reader.get_batch(full)) if full >= 0 else 0
+
+    def __getitem__(self, n: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids of row ``n``, and which of them are used."""
+        if not 0 <= n < len(self):
+            raise IndexError(n)
+        batch = self._reader.get_batch(n // BATCH_ROWS)
+        ids, mask = batch.column("ids"), batch.column("mask")
+        size = ids.type.list_size
+        at = n % BATCH_ROWS * size
+        return ids.values[at : at + size].to_numpy(), mask.values[at : at + size]
+
+
 def read_documents(file: pa.NativeFile) -> Iterator[tuple[int, int, int]]:
     """For each document of a token file: its id, its number of ids, and the CRC-32 of these as little-endian 32-bit numbers."""
     reader = pa.ipc.open_file(file)

@@ -181,6 +181,33 @@ def test_token_files(documents, texts, empty):
     assert token_files.read_token_files(token_files.write_token_files(empty, vocabulary)).count() == 0
 
 
+def test_end_marks_in_texts_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    vocabulary = token_files.vocabulary_file(token_files.VOCABULARY)
+    plain, encoder = Tokenizer.from_str(vocabulary), token_files.BpeEncoder(vocabulary)
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y", "<|endo", "ftext|>", "  <|endoftext|><|endoftext|>  \n z", "end|> <|endoftext |>", "<|endoftext|>"]
+    ids, first = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_any_row_of_a_token_file_is_read_without_copying(spark):
+    vocabulary = token_files.vocabulary_file(token_files.VOCABULARY)
+    text = " ".join(str(i) for i in range(30_000))
+    frame = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    path = token_files.write_token_files(frame.coalesce(1), vocabulary, row_ids=16).orderBy("start").first().path
+    ids, _ = token_files.BpeEncoder(vocabulary).encode(pa.array([text]))
+    rows = token_files.TokenRows(path)
+    assert len(rows) > 2 * token_files.BATCH_ROWS
+    for n in (0, 700, 1030, len(ids) // 16 - 1):
+        before = pa.total_allocated_bytes()
+        found, mask = rows[n]
+        assert pa.total_allocated_bytes() == before and not found.flags.owndata and not found.flags.writeable
+        assert found.tolist() == ids[16 * n : 16 * n + 16].tolist() and mask.true_count == 16
+    with pytest.raises(IndexError):
+        rows[len(rows)]
+
+
 def test_merge_dropout(documents, texts):
     from sentencepiece import SentencePieceProcessor
 
