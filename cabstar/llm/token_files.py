@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +63,14 @@ class BpeEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self.size = self._tokenizer.get_vocab_size()
         self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known = SpanCache(self._encode)
 
     def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole = data.tobytes()
+        # Without the string of an added token in the text, the library need not look for it in every piece.
+        self._tokenizer.encode_special_tokens = not any(token in whole for token in self._added)
         ids, counts = [], np.empty(len(starts), np.int64)
         for at in range(0, len(starts), 10_000):
             pieces = [whole[a:b].decode() for a, b in zip(starts[at : at + 10_000].tolist(), ends[at : at + 10_000].tolist(), strict=True)]
@@ -84,6 +88,12 @@ class BpeEncoder:
         return ids, np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> BpeEncoder:
+    """The encoder of a Python worker, which keeps what it has encoded from one task to the next."""
+    return BpeEncoder(vocabulary)
+
+
 class RowWriter:
     """Packs the ids of documents into rows and writes them batch by batch."""
 
@@ -147,8 +157,8 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int = END_I
     folder = new_run_dir(documents.sparkSession, "token_files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, path, writer, first_id = BpeEncoder(vocabulary), new_file(folder, ".arrow"), None, None
-        kind = pa.uint16() if vocabulary_size(vocabulary) <= 1 << 16 else pa.uint32()
+        encoder, path, writer, first_id = worker_encoder(vocabulary), new_file(folder, ".arrow"), None, None
+        kind = pa.uint16() if encoder.size <= 1 << 16 else pa.uint32()
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 ids, offsets = encoder.encode(part.column("text"))
@@ -167,12 +177,6 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int = END_I
     return files.withColumn("start", F.coalesce(before, F.lit(0)))
 
 
-def vocabulary_size(vocabulary: str) -> int:
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(vocabulary).get_vocab_size()
-
-
 class TokenRows:
     """The rows of one token file by number. A local file is mapped into memory, and nothing is copied.
 
