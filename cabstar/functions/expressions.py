@@ -81,6 +81,11 @@ def calendar_date(ts: str | Column) -> Column:
     return col(ts).cast("date")
 
 
+def hour_start(ts: str | Column) -> Column:
+    """The start of the wall-clock hour of a TIMESTAMP_NTZ value, whatever the session zone."""
+    return F.timestamp_add("HOUR", F.hour(col(ts)), calendar_date(ts).cast("timestamp_ntz"))
+
+
 def date_key(d: str | Column) -> Column:
     """Date -> integer yyyymmdd, e.g. 2024-01-05 -> 20240105."""
     d = col(d)

@@ -19,6 +19,7 @@ from cabstar.plans.inputs import TripSources
 from cabstar.schemas import GREEN_STAGING, STAGING, YELLOW_STAGING
 from cabstar.session import work_root
 from cabstar.streaming import trips as S
+from cabstar.streaming.arrivals import stream_late_arrivals, stream_restated_days
 
 TRIP_SOURCES = {"yellow_tripdata": YELLOW, "yellow_tripdata_text": YELLOW, "green_tripdata": GREEN}
 
@@ -66,9 +67,17 @@ def stream_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_hourly_counts(spark, trip_sources(spark, folder), progress_dir(spark, "stream_hourly", folder))
 
 
-def stream_late_trip_counts(spark: SparkSession, folder: str, lateness_minutes: int = 120) -> DataFrame:
-    """Hourly counts with a lateness bound; trips arriving after their window closed are set aside."""
-    return S.stream_late_counts(spark, trip_sources(spark, folder), progress_dir(spark, "stream_late", folder), lateness_minutes)
+def stream_late_trip_counts(spark: SparkSession, folder: str, lateness_minutes: int = 480) -> DataFrame:
+    """Hourly counts of delivered trips; those that land after their hour has closed are set aside.
+
+    Vehicles deliver every six hours, so by default an hour stays open for eight.
+    """
+    return stream_late_arrivals(spark, arriving_files(spark, folder, "trip_arrivals"), progress_dir(spark, "stream_late_arrivals", folder), lateness_minutes)
+
+
+def restate_days_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's trips and revenue after every delivery that brought new trips for it."""
+    return stream_restated_days(spark, arriving_files(spark, folder, "trip_arrivals"), progress_dir(spark, "restate_days", folder))
 
 
 def stream_trips_with_zones(spark: SparkSession, folder: str) -> DataFrame:

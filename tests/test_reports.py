@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from cabstar.plans import jobs, model, quality, reports
+from cabstar.plans import demand, jobs, model, quality, reports
 from cabstar.plans.reference_sql import available, reference_sql
 
 
@@ -34,7 +34,7 @@ def _same(a, b):
 
 @pytest.mark.parametrize("name", available())
 def test_report_matches_reference_sql(spark, sf01, name):
-    job = next(getattr(m, name) for m in (reports, quality, model, jobs) if hasattr(m, name))
+    job = next(getattr(m, name) for m in (reports, demand, quality, model, jobs) if hasattr(m, name))
     got_df = job(spark, sf01)
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
     con = duckdb.connect()
