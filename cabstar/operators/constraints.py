@@ -9,12 +9,14 @@ aggregates, so a repeated key is counted map-side rather than gathered into one
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from cabstar.schemas import FACT_TRIPS, TableSpec
+from cabstar.session import work_root
 from cabstar.sources.staging import cut_trailing_spaces
 
 
@@ -109,23 +111,28 @@ def length_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, Tab
 def key_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
     """One row per table with a primary key: distinct repeated key values and NULL keys.
 
-    The keys of all tables are unioned and counted in one aggregation (one shuffle for
-    every table), combined map-side so a repeated key never gathers its rows in one task.
+    Keys are counted in blocks of neighbouring values. Each task marks the keys it sees in one bitmap per block, so bitmaps are
+    exchanged instead of keys. A block with more keys than marks holds a repeated key, and only the keys of such blocks are
+    then counted one by one.
     """
     keyed = [(name, df, spec) for name, (df, spec) in tables.items() if spec.key is not None]
     if not keyed:
         return spark.createDataFrame([], KEY_SCHEMA)
-    keys = None
-    for name, df, spec in keyed:
-        k = df.select(F.lit(name).alias("table_name"), F.col(spec.key).cast("bigint").alias("key"))
-        keys = k if keys is None else keys.unionByName(k)
-    per_key = keys.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n"))
-    per_table = per_key.groupBy("table_name").agg(
-        F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).cast("bigint").alias("duplicate_keys"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+    keys = reduce(
+        DataFrame.unionByName, [df.select(F.lit(name).alias("table_name"), F.col(spec.key).cast("bigint").alias("key")) for name, df, spec in keyed]
     )
+    work_root(spark)  # sees to a folder for the checkpoint
+    blocks = key_blocks(keys).checkpoint()
+    nulls = blocks.where("block IS NULL").select("table_name", F.col("n").alias("null_keys"))
+    crowded = blocks.where("block IS NOT NULL AND n > marks").select("table_name", "block")
+    if crowded.isEmpty():
+        repeated = spark.createDataFrame([], "table_name string, duplicate_keys bigint")
+    else:
+        suspects = keys.withColumn("block", F.bitmap_bucket_number("key")).join(crowded, ["table_name", "block"], "left_semi")
+        counts = suspects.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n"))
+        repeated = counts.where("n > 1").groupBy("table_name").agg(F.count(F.lit(1)).alias("duplicate_keys"))
     names = spark.createDataFrame([(name, spec.key) for name, _, spec in keyed], "table_name string, key_column string")
-    return names.join(per_table, "table_name", "left").select(
+    return names.join(repeated, "table_name", "left").join(nulls, "table_name", "left").select(
         "table_name",
         "key_column",
         F.coalesce("duplicate_keys", F.lit(0)).cast("bigint").alias("duplicate_keys"),
@@ -133,6 +140,13 @@ def key_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, TableS
     )
 
 
+def key_blocks(keys: DataFrame) -> DataFrame:
+    """For each table and block of neighbouring keys: its rows ``n`` and its different keys ``marks``; NULL keys are a block of their own."""
+    return keys.groupBy("table_name", F.bitmap_bucket_number("key").alias("block")).agg(
+        F.count(F.lit(1)).alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("key"))).alias("marks")
+    )
+
+
 def value_rules_report(spark: SparkSession, tables: Mapping[str, tuple[DataFrame, TableSpec]]) -> DataFrame:
     """NOT NULL and length rules of every table from one aggregation per table.
 
