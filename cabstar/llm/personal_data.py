@@ -30,7 +30,9 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Further candidates: runs of letters and digits with both in them, and numbers that no pattern above explains.
 KEY = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+"
-NUMBER = r"(?<![A-Za-z0-9.+-])[0-9]{7,}+(?![A-Za-z0-9.-])"
+#: A number may have separators, a leading 1 and an area code in brackets; a full stop may follow, but no single decimal.
+GROUP = r"[0-9]{2,}+(?![A-Za-z]|[.,][0-9](?![0-9]))"
+NUMBER = rf"(?<![A-Za-z0-9.+-])(?:1[ .-])?(?:\([0-9]{{2,5}}\) ?)?{GROUP}(?:[ .-]{GROUP})*+"
 KINDS = ("email", "ip", "card", "phone", "key", "number")
 BASE_KINDS = KINDS[:4]
 
@@ -40,6 +42,12 @@ DISMISSES = r"(?i)(?:version|page|figure|table|isbn|issue|chapter|section|build|
 #: Beginnings of issued keys, and ends of common mail domains.
 KNOWN_KEYS = r"^(?:AKIA|ASIA|ghp_|gho_|sk_live_|sk-|xox[abp]-|AIza|eyJ)"
 KNOWN_DOMAINS = r"\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$"
+#: Numbers grouped as telephone numbers are, and as dates, thousands and amounts are. Numbers as long as a card's that no exact
+#: pattern accepts have a wrong check digit, so they count something, too.
+CALLED = r"^(?:1[ .-])?(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}$"
+COUNTED = r"^(?:[0-9]{4}[ .-][0-9]{2}[ .-][0-9]{2}.*|[0-9]{2}[ .-][0-9]{2}[ .-][0-9]{4}|[0-9]{1,3}(?:[ .][0-9]{3})+|[0-9]+\.[0-9]{2}|[0-9]{2}(?:[ .-][0-9]{2})+)$"
+#: One digit throughout, a round number, or one with cents.
+ROUND = r"^(.)\1+$|000$|\.[0-9]{2}$"
 
 SPAN = "array<struct<kind:int,start:bigint,end:bigint,votes:string,shape:string>>"
 LABELERS = 4
@@ -63,6 +71,8 @@ def _valid(kind: str, value: Column) -> Column:
         return _luhn(_digits(value))
     if kind == "phone":
         return F.length(_digits(value)).between(9, 15)
+    if kind == "number":
+        return F.length(_digits(value)) >= 7
     return F.lit(True)
 
 
@@ -74,11 +84,16 @@ def _votes(kind: str, value: Column, before: Column) -> Column:
     """One sign for each labeler: format, word list, context, shape."""
     digits, length = F.length(_digits(value)), F.length(value)
     none = F.lit(False)
-    form = {"key": _vote(value.rlike("^(?:[0-9a-f]{16,}|[0-9A-Z]{16,})$"), value.rlike("[-_].*[-_]")), "number": _vote(none, F.lit(True))}
-    known = {"key": _vote(value.rlike(KNOWN_KEYS), none), "email": _vote(value.rlike(KNOWN_DOMAINS), none), "card": _vote(value.rlike("^[3-6]"), F.lit(True))}
+    form = {"key": _vote(value.rlike("^(?:[0-9a-f]{16,}|[0-9A-Z]{16,})$"), value.rlike("[-_].*[-_]")), "number": _vote(value.rlike(CALLED), value.rlike(COUNTED) | (digits >= 12))}
+    known = {
+        "key": _vote(value.rlike(KNOWN_KEYS), none),
+        "email": _vote(value.rlike(KNOWN_DOMAINS), none),
+        "card": _vote(value.rlike("^[3-6]"), F.lit(True)),
+        "number": _vote(value.rlike(r"^(?:1[ .-])?\(|^0[1-9]") & (digits < 12), value.rlike("^(?:19|20)[0-9]{2}(?:[ .-]|[01][0-9][0-3][0-9]$)")),
+    }
     shape = {
         "key": _vote((digits * 10 > length) & (digits * 10 < length * 9), F.lit(True)),
-        "number": _vote(none, (length < 9) | value.rlike("^(.)\\1+$|000$")),
+        "number": _vote(digits.between(9, 11) & ~value.rlike(ROUND), value.rlike(ROUND) | ~digits.between(9, 11)),
     }
     plain = F.lit("0")
     return F.concat(
@@ -160,8 +175,12 @@ def posterior(votes: str, share: float, tables: list[dict[str, tuple[float, floa
 def train_classifier(rows: Iterable[tuple[int, str, str, int]]) -> dict[tuple[int, str, str], float]:
     """From counts of (kind, votes, shape): for each such combination, the chance that a span is personal.
 
-    The classifier is naive Bayes over kind, shape and context, trained on the chances that the votes give.
+    The classifier is naive Bayes over kind, format, shape and context, trained on the chances that the votes give.
     """
+
+    def features(kind: int, v: str, shape: str) -> tuple[tuple[str, object], ...]:
+        return ("kind", kind), ("format", (kind, v[0])), ("shape", shape), ("context", v[2])
+
     rows = list(rows)
     votes: dict[str, int] = defaultdict(int)
     for _, v, _, n in rows:
@@ -172,12 +191,12 @@ def train_classifier(rows: Iterable[tuple[int, str, str, int]]) -> dict[tuple[in
     for kind, v, shape, n in rows:
         p = posterior(v, share, tables)
         yes, no = yes + n * p, no + n * (1 - p)
-        for feature in (("kind", kind), ("shape", shape), ("context", v[2])):
+        for feature in features(kind, v, shape):
             sums[feature][0] += n * p
             sums[feature][1] += n * (1 - p)
 
     def personal(kind: int, v: str, shape: str) -> float:
-        odds = math.log(yes / no) + sum(math.log(a / yes * no / b) for a, b in (sums[f] for f in (("kind", kind), ("shape", shape), ("context", v[2]))))
+        odds = math.log(yes / no) + sum(math.log(a / yes * no / b) for a, b in (sums[f] for f in features(kind, v, shape)))
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
     return {(kind, v, shape): personal(kind, v, shape) for kind, v, shape, _ in rows}

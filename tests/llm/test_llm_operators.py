@@ -167,6 +167,29 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_numbers_without_a_prefix_are_judged_by_votes(spark):
+    # Telephone numbers and harmless numbers, all made up for the test.
+    rng = random.Random(1)
+
+    def n(k):
+        return "".join(rng.choice("123456789") for _ in range(k))
+
+    personal = [
+        lambda: ("call ", f"({n(3)}) {n(3)}-{n(4)}", " now"), lambda: ("reach them at ", f"{n(3)}-{n(3)}-{n(4)}", ""), lambda: ("my phone: ", n(10), "."),
+        lambda: ("the number is ", f"{n(3)}.{n(3)}.{n(4)}", "."), lambda: ("tel ", f"0{n(3)} {n(3)} {n(4)}", ", please"),
+    ]
+    harmless = [
+        lambda: ("on ", f"2024-0{n(1)}-1{n(1)}", ""), lambda: ("about ", f"{n(1)}.{n(3)}.{n(3)}", " people"), lambda: ("version ", n(8), "."),
+        lambda: ("section ", f"{n(2)} {n(2)} {n(2)} {n(2)}", ""), lambda: ("for ", f"{n(7)}.{n(2)}", " in all"), lambda: ("order ", f"7{n(14)}", ""),
+    ]
+    pieces = [rng.choice(personal if i % 2 else harmless)() for i in range(600)]
+    frame = spark.createDataFrame(list(enumerate("".join(p) for p in pieces)), "doc_id long, text string")
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(frame).collect()}
+    right = sum((len(before), len(before + number)) in spans[i] for i, (before, number, _) in enumerate(pieces) if i % 2)
+    wrong = sum(len(spans[i]) for i in range(0, 600, 2))
+    assert right >= 0.9 * 300 and right >= 0.9 * (right + wrong)
+
+
 def test_token_files(documents, texts, empty):
     from tokenizers import Tokenizer
 
