@@ -418,3 +418,22 @@ def test_top_inner_products(spark):
         assert found.pop(q) == {n + 1: (i, -s) for n, (s, i) in enumerate(scores[:5])}
     assert not found
     assert pivot_search.top_inner_products(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_search_widens_in_steps(spark, monkeypatch):
+    """Several steps give what a full comparison gives, also for a crowd of equal vectors and with columns of clashing names."""
+    monkeypatch.setattr(pivot_search, "WIDENING", 2)
+    monkeypatch.setattr(pivot_search, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(4)
+    vectors = np.vstack((rng.integers(-64, 64, (500, 8)), np.full((250, 8), 31)))
+    ids = rng.permutation(len(vectors))
+    rows = [(int(i), [x / 64 for x in v.tolist()], "made up", 1.0) for i, v in zip(ids, vectors, strict=True)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, pivot string, score double")
+    found = {}
+    for r in pivot_search.top_inner_products(frame, k=7, every=5).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    assert len(found) == 150
+    for q, results in found.items():
+        scores = vectors @ vectors[ids == q][0]
+        wanted = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:7]
+        assert sorted(results) == [(n + 1, ids[i], scores[i]) for n, i in enumerate(wanted)]
