@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabstar.functions.expressions import round_half_even_int
 from cabstar.operators.dimensions import PAYMENT_TYPE_SEED, RATE_CODE_SEED, VENDOR_SEED
-from cabstar.operators.trips import GREEN, VALID, YELLOW, Feed, classified_trips
+from cabstar.operators.trips import GREEN, VALID, YELLOW, Feed, classified_trips, repeats_together
 from cabstar.plans.inputs import TripSources, read_table
 from cabstar.schemas import FACT_MEASURES, GREEN_STAGING, TRIP_COLUMNS, YELLOW_STAGING
 from cabstar.sources.staging import is_text_source, stage_file_rows
@@ -112,7 +112,7 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 
 def duplicates_report(trips: DataFrame) -> DataFrame:
     """Exact repeats among trips per taxi type (NULL equals NULL), never removed."""
-    groups = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    groups = repeats_together(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return groups.groupBy("taxi_type_id").agg(
         F.sum("n").cast("bigint").alias("trips"),
         F.count(F.lit(1)).alias("distinct_trips"),

@@ -31,6 +31,21 @@ def test_reports_stay_in_the_jvm_and_combine_map_side(spark, sf001, job):
     assert "partial_count" in plan or "partial_sum" in plan
 
 
+def test_trips_are_exchanged_before_repeats_are_grouped(spark, sf001):
+    # Grouped where they are read, nearly all trips of a file would stay in one task's memory.
+    below = _plan(quality.duplicate_trip_summary(spark, sf001)).partition("Exchange hashpartitioning(vendor_id")[2]
+    assert "FileScan" in below and "Aggregate" not in below
+
+
+def test_repeats_meet_whatever_the_sign_of_zero(spark, sf001):
+    from cabstar.plans.inputs import TripSources
+
+    trip = TripSources.from_folder(spark, sf001, lookup=False).trip_rows().limit(1).withColumn("airport_fee", F.lit(None).cast("double"))
+    copies = [trip.withColumn("tip_amount", F.lit(v)) for v in (0.0, -0.0, 0.0, 1.0)]  # made up for the test
+    trips = copies[0].unionByName(copies[1]).unionByName(copies[2]).unionByName(copies[3])
+    assert [tuple(r)[1:] for r in quality.duplicates_report(trips).collect()] == [(4, 2, 1, 2)]
+
+
 def test_scans_read_only_needed_columns_with_pushed_filters(spark, sf001):
     from cabstar.plans.inputs import TripSources
 
