@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstar.functions.expressions import UNKNOWN_KEY, calendar_date, hour_start, ntz_literal
+from cabstar.operators.trips import repeats_together
 from cabstar.plans.inputs import TripSources
 from cabstar.schemas import TRIP_COLUMNS
 from cabstar.session import work_root
@@ -25,7 +26,7 @@ OWN_WEIGHT = 10
 
 def different_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The fact trips of a folder, exact repeats once."""
-    return TripSources.from_folder(spark, folder, lookup=False).trip_rows().select(*TRIP_COLUMNS).distinct()
+    return repeats_together(TripSources.from_folder(spark, folder, lookup=False).trip_rows()).select(*TRIP_COLUMNS).distinct()
 
 
 # -- shared rides ---------------------------------------------------------------------

@@ -66,3 +66,10 @@ def test_forecast_knows_nothing_of_later_trips(spark):
     assert after[1, dt.datetime(2024, 1, 25, 5)].trips == 1 and after[3, dt.datetime(2024, 1, 31, 23)].expected_trips == 0
     assert {r.location_id for r in after.values()} == {1, 2, 3}
     assert all(r.expected_trips == 0 for r in forecast([]).values())
+
+
+def test_shared_rides_exchange_trips_before_repeats_are_dropped(spark, sf001):
+    # Compared where they are read, nearly all trips of a file would stay in one task's memory.
+    plan = demand.shareable_rides(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    below = plan.partition("Exchange hashpartitioning(vendor_id")[2]
+    assert "FileScan" in below and "Aggregate" not in below
