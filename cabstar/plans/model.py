@@ -18,7 +18,7 @@ from cabstar.plans.inputs import MANIFEST_SOURCE, TripSources, read_table
 from cabstar.plans.published import published_parts, published_trips, published_warehouse
 from cabstar.plans.stored_trips import trips_reaching
 from cabstar.plans.warehouse import Warehouse
-from cabstar.schemas import DIM_LOCATION, DIM_RATE_CODE, FACT_TRIPS
+from cabstar.schemas import DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_RATE_CODE, DIM_TAXI_TYPE, DIM_VENDOR, FACT_TRIPS
 from cabstar.session import new_run_dir
 from cabstar.sources.files import plan_ingest, preview, route_source_files as route_files
 
@@ -35,6 +35,26 @@ def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, new_run_dir(spark, "dim_location")).publish_table(DIM_LOCATION, locations)
 
 
+def build_dim_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor dimension: three seeded members, whatever the trips hold."""
+    return Warehouse(spark, new_run_dir(spark, "dim_vendor")).publish_table(DIM_VENDOR, dims.dim_vendor(spark))
+
+
+def build_dim_taxi_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The taxi type dimension: three seeded members with descriptions."""
+    return Warehouse(spark, new_run_dir(spark, "dim_taxi_type")).publish_table(DIM_TAXI_TYPE, dims.dim_taxi_type(spark))
+
+
+def build_dim_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment type dimension: seven seeded members; never inferred from trips."""
+    return Warehouse(spark, new_run_dir(spark, "dim_payment_type")).publish_table(DIM_PAYMENT_TYPE, dims.dim_payment_type(spark))
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar from 2020-01-01 to 2030-12-31."""
+    return Warehouse(spark, new_run_dir(spark, "dim_date")).publish_table(DIM_DATE, dims.dim_date(spark))
+
+
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips of both feeds, mapped to 25 columns, numbered 1..n, yellow first."""
     wh = Warehouse(spark, new_run_dir(spark, "fact"))
