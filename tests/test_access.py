@@ -33,6 +33,17 @@ def test_clustered_round_trip_and_pruning(spark, sf001):
     assert drop.count() == access.trips_by_time(fact, "dropoff_datetime", "2024-01-15 00:00:00", "2024-01-16 00:00:00").count()
 
 
+def test_new_trips_are_numbered_while_they_are_written(spark, sf001):
+    trips = TripSources.from_folder(spark, sf001, lookup=False).trip_rows()
+    path = access.write_numbered(trips, f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact", rows_per_task=300)
+    back = spark.read.parquet(path)
+    rows = back.select("trip_id", "taxi_type_id", "pickup_datetime").orderBy("trip_id").collect()
+    assert [r.trip_id for r in rows] == list(range(1, trips.count() + 1))
+    order = [(r.taxi_type_id, r.pickup_datetime) for r in rows]
+    assert order == sorted(order)
+    assert back.select(trips.columns).exceptAll(trips).isEmpty()
+
+
 def test_rows_in_files_are_ordered_by_pickup(spark, sf001):
     fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
     path = access.write_clustered(fact, f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact")

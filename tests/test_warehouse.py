@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -194,3 +195,13 @@ def test_ingest_files_routes_by_name(spark, sf001):
     }
     with pytest.raises(ValueError):
         W.ingest_files(wh.new_staging(), {"green_tripdata": f"{root}/in/green.json"})
+
+
+def test_refresh_stores_no_second_copy_of_the_trips(spark, sf001):
+    from cabstar.plans import jobs
+    from cabstar.session import work_root
+
+    numbered = os.path.join(work_root(spark), "cabstar", "numbered_rows")
+    before = os.listdir(numbered) if os.path.isdir(numbered) else []
+    jobs.refresh_warehouse(spark, sf001)
+    assert (os.listdir(numbered) if os.path.isdir(numbered) else []) == before
