@@ -1,6 +1,8 @@
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cabstar.operators import access
@@ -44,6 +46,18 @@ def test_new_trips_are_numbered_while_they_are_written(spark, sf001):
     assert back.select(trips.columns).exceptAll(trips).isEmpty()
 
 
+def test_ids_and_times_are_stored_without_dictionaries(spark, sf001):
+    trips = TripSources.from_folder(spark, sf001, lookup=False).trip_rows()
+    numbered = access.write_numbered(trips, f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact")
+    clustered = access.write_clustered(spark.read.parquet(numbered).drop("pickup_date"), f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact")
+    for path in (numbered, clustered):
+        group = pq.read_metadata(max(Path(path).rglob("*.parquet"), key=lambda f: f.stat().st_size)).row_group(0)
+        columns = [group.column(i) for i in range(group.num_columns)]
+        looked_up = {c.path_in_schema for c in columns if any("DICTIONARY" in e for e in c.encodings)}
+        assert not looked_up & {"trip_id", "pickup_datetime", "dropoff_datetime"}
+        assert {"pickup_location_id", "vendor_id"} <= looked_up
+
+
 def test_rows_in_files_are_ordered_by_pickup(spark, sf001):
     fact = TripSources.from_folder(spark, sf001, lookup=False).fact()
     path = access.write_clustered(fact, f"{tempfile.mkdtemp(prefix='cabstar-layout-')}/fact")
